@@ -872,7 +872,7 @@ bs AS (
 
 
 def _pct_sql(a: str, b: str) -> str:
-    return f"CAST(CASE WHEN {b} > 0 THEN floor(CAST({a} AS DOUBLE) / {b} * 100 + 0.5) ELSE 0 END AS INTEGER)"
+    return f"CAST(CASE WHEN ({b}) > 0 THEN floor(CAST({a} AS DOUBLE) / ({b}) * 100 + 0.5) ELSE 0 END AS INTEGER)"
 
 
 def _working_days_sql(start: str, end: str) -> str:
