@@ -880,29 +880,37 @@ def _working_days_sql(start: str, end: str) -> str:
               WHERE isodow(d) <= 5)"""
 
 
-INSTALLED_CTE = f"""
+def installed_cte(start: str = _S, end: str = _E) -> str:
+    return f"""
 inst AS (
   SELECT id AS sala_id, tipo,
     CAST(CASE WHEN tipo = 'cc' THEN 6 WHEN tipo = 'exames' THEN 16 * cap
          WHEN tipo IN ('consultora', 'gerais') THEN 8 ELSE 16 * cap END AS INTEGER) AS slots_per_shift,
-    CAST({_working_days_sql(_S, _E)} AS INTEGER) AS working_days
+    CAST({_working_days_sql(start, end)} AS INTEGER) AS working_days
   FROM (SELECT *, CASE WHEN coalesce(capacidade_simultanea, 0) = 0 THEN 1 ELSE capacidade_simultanea END AS cap
         FROM salas WHERE ativo IS NOT FALSE) s
 )"""
 
-LIVE_CTE = f"""
+
+def live_cte(start: str = _S, end: str = _E) -> str:
+    return f"""
 live AS (
-  SELECT * FROM (SELECT DISTINCT * FROM agendamentos WHERE data BETWEEN {_S} AND {_E})
+  SELECT * FROM (SELECT DISTINCT * FROM agendamentos WHERE data BETWEEN {start} AND {end})
   WHERE status IS DISTINCT FROM 'cancelado'
 )"""
 
+
+INSTALLED_CTE = installed_cte()
+LIVE_CTE = live_cte()
+
 BLOCK_SLOTS_SQL = f"WITH {block_slots_cte()} SELECT * FROM bs"
 
 INSTALLED_CAPACITY_SQL = f"""WITH {INSTALLED_CTE}
 SELECT sala_id, tipo, slots_per_shift, working_days,
   CAST(slots_per_shift AS BIGINT) * 2 * working_days AS installed FROM inst"""
 
-CAPACITY_FUNNEL_SQL = f"""WITH {block_slots_cte()}, {INSTALLED_CTE}, {LIVE_CTE},
+def capacity_funnel_sql(start: str = _S, end: str = _E) -> str:
+    return f"""WITH {block_slots_cte(start, end)}, {installed_cte(start, end)}, {live_cte(start, end)},
 t AS (
   SELECT
     (SELECT coalesce(sum(CAST(slots_per_shift AS BIGINT) * 2 * working_days), 0) FROM inst) AS installed,
@@ -919,6 +927,9 @@ SELECT CAST(installed AS BIGINT) installed, CAST(open_slots AS BIGINT) open_slot
   CAST(greatest(installed - open_slots, 0) AS BIGINT) AS idle_slots
 FROM t"""
 
+
+CAPACITY_FUNNEL_SQL = capacity_funnel_sql()
+
 CAPACITY_BY_TYPE_SQL = f"""WITH {block_slots_cte()}, {LIVE_CTE},
 ob AS (SELECT * FROM bs WHERE estado <> 'bloqueado'),
 bt AS (SELECT agenda_logica_id, data, arg_min(care_type, reserva_id) AS block_type
