@@ -58,6 +58,33 @@ def monthly_payout(lines: DataFrame) -> DataFrame:
     return g.select("medico_id", "mes", "atendimentos", *[F.round(F.coalesce(c, F.lit(0)), 2).cast("decimal(14,2)").alias(c) for c in money], "sem_base")
 
 
+# Default commission and medical materials charged to every surgery quote, in reais.
+DEFAULT_COMMISSION = "50.00"
+DEFAULT_MATERIALS = "260.00"
+
+
+def price_quotes(
+    quotes: DataFrame, fees: DataFrame, lenses: DataFrame, commission: str = DEFAULT_COMMISSION, materials: str = DEFAULT_MATERIALS
+) -> DataFrame:
+    """Cost lines of each surgery quote (``orcamento_id``, ``bruto``, ``lio``, ``adquirente``, ``parcelas``):
+    the card rate of its acquirer and instalments (``fees``: adquirente, parcelas, taxa; cash or a plan not
+    listed pays no fee), the lens cost and the surgeon's payout for its lens (``lenses``: lio, custo_lente,
+    repasse_cirurgiao), and the commission and materials. Fees and lenses are catalogues keyed by plan and
+    lens, so these are many-to-one joins that Spark broadcasts while the catalogues stay under the
+    broadcast threshold."""
+    j = quotes.join(fees.select("adquirente", "parcelas", "taxa"), ["adquirente", "parcelas"], "left").join(
+        lenses.select("lio", "custo_lente", "repasse_cirurgiao"), "lio", "left")
+    zero = F.lit(0).cast("decimal(12,2)")
+    return j.select(
+        "orcamento_id", "bruto", "lio", "adquirente", "parcelas",
+        F.coalesce(F.col("taxa").cast("decimal(8,6)"), F.lit(0).cast("decimal(8,6)")).alias("taxa_cartao"),
+        F.coalesce(F.col("custo_lente").cast("decimal(12,2)"), zero).alias("lente"),
+        F.lit(commission).cast("decimal(12,2)").alias("comissao"),
+        F.lit(materials).cast("decimal(12,2)").alias("materiais"),
+        F.coalesce(F.col("repasse_cirurgiao").cast("decimal(12,2)"), zero).alias("repasse_cirurgiao"),
+    )
+
+
 def net_revenue(quotes: DataFrame) -> DataFrame:
     """Surgery net revenue per quote: gross minus card fee (gross x card rate), lens, commission, materials,
     tax (gross x tax rate, 11.35% unless given) and surgeon payout, rounded once at the end."""

@@ -1,5 +1,7 @@
-"""Appointment change processing: apply a batch of status changes the way the database triggers did, in
-their firing order — payout freeze, cancellation stamp and visit registration — and return the changed rows.
+"""Appointment change processing: apply a batch of changes the way the database triggers fire on an update
+of an appointment, in their firing order (alphabetical by trigger name): payout freeze, authorization use,
+authorization return, cancellation stamp and visit registration. Returns the changed rows, the new table
+and the authorization usage ledger of the batch.
 
 Only the appointments named in the batch are touched: they are joined out of the current table once, run
 through the rules, and swapped back in, so a batch costs a join of its own size against the table.
@@ -9,26 +11,99 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.operators.attendance import freeze_payouts, register_visits
+from clinicflow.operators.authorizations import authorization_items
 from clinicflow.operators.booking import stamp_cancellation
 from clinicflow.sources.tables import distinct_rows
 
+_USE = "struct<seq:bigint,sub:int,op:string,id:bigint,stored:boolean>"
+_ROW = "struct<seq:bigint,sub:int,op:string,agendamento_id:bigint,aceito:boolean,utilizadas:int>"
+
+
+def usage_events(changes: DataFrame, agendamentos: DataFrame) -> DataFrame:
+    """Unit events of a batch of changes (``seq``, ``id``, ``status``, and optionally
+    ``autorizacao_item_id``): a change that sets an item other than the appointment's current one uses a
+    unit of it; a change into 'cancelado' from another known status returns a unit of the appointment's
+    item (``stored`` tells whether that item was already on the stored row). Within one change the use comes
+    first, as its trigger fires first."""
+    cur = distinct_rows(agendamentos.select("id", "status", "autorizacao_item_id"), "agendamentos")
+    item = F.col("autorizacao_item_id") if "autorizacao_item_id" in changes.columns else F.lit(None).cast("bigint")
+    ch = changes.select("seq", "id", "status", item.alias("_item")).join(
+        cur.select("id", F.col("status").alias("_stored"), F.col("autorizacao_item_id").alias("_stored_item")), "id")
+    w = Window.partitionBy("id").orderBy("seq")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    ch = ch.withColumn("_old", F.coalesce(F.lag("status").over(w), F.col("_stored"))).withColumn(
+        "_prev_item", F.coalesce(F.last("_item", ignorenulls=True).over(before), F.col("_stored_item")))
+    new_item = F.coalesce("_item", "_prev_item")
+    stored = F.last("_item", ignorenulls=True).over(before).isNull()
+    ch = ch.withColumn("_stored_item_now", stored)
+    use = ch.where(F.col("_item").isNotNull() & ~F.col("_item").eqNullSafe(F.col("_prev_item"))).select(
+        F.col("_item").alias("item_id"), "seq", F.lit(1).alias("sub"), F.lit("uso").alias("op"), "id", F.lit(False).alias("stored"))
+    back = ch.where((F.col("status") == "cancelado") & (F.col("_old") != "cancelado") & new_item.isNotNull()).select(
+        new_item.alias("item_id"), "seq", F.lit(2).alias("sub"), F.lit("devolucao").alias("op"), "id",
+        (F.col("_item").isNull() & F.col("_stored_item_now")).alias("stored"))
+    return use.unionByName(back)
+
+
+def authorization_use(events: DataFrame, autorizacoes: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """Replay unit events per item in order, starting from the item's stored used count: a use is accepted
+    while fewer units are used than authorized, else rejected (and reported, not raised; the rejected change
+    does not set the item). A return takes one unit back, never below zero, when the item was on the stored
+    row or its use was accepted earlier in the replay; otherwise the appointment never held the item and
+    nothing happens. Events of unknown items change nothing and are dropped. One row per
+    event with its outcome and the units used after it. An item's events are those of one batch. ``start``
+    (``item_id``, ``utilizadas``) overrides the stored used count, for items that earlier batches changed."""
+    items = authorization_items(autorizacoes).select(
+        F.col("id").alias("item_id"), F.coalesce("quantidade_autorizada", F.lit(0)).alias("limite"),
+        F.coalesce("quantidade_utilizada", F.lit(0)).alias("inicio"))
+    if start is not None:
+        items = items.join(start.select("item_id", F.col("utilizadas").alias("_u")), "item_id", "left").select(
+            "item_id", "limite", F.coalesce("_u", "inicio").alias("inicio"))
+    per_item = events.groupBy("item_id").agg(
+        F.array_sort(F.collect_list(F.struct("seq", "sub", "op", "id", "stored").cast(_USE))).alias("ev")).join(items, "item_id")
+    init = F.struct(F.col("inicio").cast("int").alias("used"), F.array().cast("array<bigint>").alias("acc"),
+                    F.array().cast(f"array<{_ROW}>").alias("out"))
+
+    def step(s, e):
+        is_use = e["op"] == "uso"
+        ok_use = is_use & (s["used"] < F.col("limite"))
+        ok_back = ~is_use & (e["stored"] | F.array_contains(s["acc"], e["id"]))
+        used = F.when(ok_use, s["used"] + 1).when(ok_back, F.greatest(s["used"] - 1, F.lit(0))).otherwise(s["used"])
+        acc = F.when(ok_use, F.array_append(s["acc"], e["id"])).when(ok_back, F.array_remove(s["acc"], e["id"])).otherwise(s["acc"])
+        row = F.struct(e["seq"].alias("seq"), e["sub"].alias("sub"), e["op"].alias("op"), e["id"].alias("agendamento_id"),
+                       (ok_use | ok_back).alias("aceito"), used.cast("int").alias("utilizadas"))
+        out = F.when(is_use | ok_back, F.array_append(s["out"], row)).otherwise(s["out"])
+        return F.struct(used.cast("int").alias("used"), acc.alias("acc"), out.alias("out"))
+
+    folded = per_item.select("item_id", "limite", F.aggregate("ev", init, step)["out"].alias("out"))
+    return folded.select("item_id", "limite", F.explode("out").alias("r")).select("item_id", "limite", "r.*")
+
 
 def apply_appointment_changes(
-    changes: DataFrame, agendamentos: DataFrame, agendas: DataFrame, pacientes: DataFrame, as_of: dt.datetime
-) -> tuple[DataFrame, DataFrame]:
-    """Apply changes (``seq``, ``id``, ``status``, ``ts``) to the appointments: the status and write-once
-    stamps of ``stamp_cancellation``, then the payout freeze and the visit registration for rows that became
-    attended. Returns (changed rows with every column, new appointments table)."""
+    changes: DataFrame, agendamentos: DataFrame, agendas: DataFrame, pacientes: DataFrame, as_of: dt.datetime,
+    autorizacoes: DataFrame | None = None, start: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame, DataFrame | None]:
+    """Apply changes (``seq``, ``id``, ``status``, ``ts``, optionally ``autorizacao_item_id``) to the
+    appointments: the status and write-once stamps of ``stamp_cancellation``, the item of the last accepted
+    use, then the payout freeze and the visit registration for rows that became attended. With
+    ``autorizacoes`` the batch's unit events are replayed against the items (from ``start``'s used counts
+    where given). Returns (changed rows with
+    every column, new appointments table, usage ledger or None)."""
     cur = distinct_rows(agendamentos, "agendamentos")
     ids = changes.select("id").distinct()
     touched = cur.join(ids, "id")
     stamped = stamp_cancellation(changes, touched)
     upd = touched.drop("status", "cancelado_em", "cancelado_com_antecedencia_h", "chegada_em").join(stamped, "id").select(*agendamentos.columns)
+    ledger = None
+    if autorizacoes is not None:
+        ledger = authorization_use(usage_events(changes, touched), autorizacoes, start)
+        taken = ledger.where((F.col("op") == "uso") & F.col("aceito")).groupBy(F.col("agendamento_id").alias("id")).agg(
+            F.max_by("item_id", "seq").alias("_item"))
+        upd = upd.join(taken, "id", "left").withColumn("autorizacao_item_id", F.coalesce("_item", "autorizacao_item_id")).select(*agendamentos.columns)
     _, frozen = freeze_payouts(upd, agendas, as_of)
     _, visited = register_visits(frozen, pacientes, as_of)
     table = cur.join(ids, "id", "left_anti").unionByName(visited)
-    return visited, table
+    return visited, table, ledger

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "clinicflow.output.dir"
+LOCAL_SHARED_CONF = "clinicflow.shared.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "clinicflow") -> SparkSession:
@@ -40,12 +41,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Reads ``spark.checkpoint.dir`` from the session, as a cluster names it. Only when it is unset (local runs
-    and tests) a fresh folder is created and recorded in the session, so later calls agree.
-    """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    and tests) a fresh local folder is created once and recorded under ``clinicflow.shared.dir``, so later
+    calls agree; ``spark.checkpoint.dir`` itself cannot be changed once the session runs."""
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_SHARED_CONF, None)
     if not path:
         path = tempfile.mkdtemp(prefix="clinicflow-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        spark.conf.set(LOCAL_SHARED_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 

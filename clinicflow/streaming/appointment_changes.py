@@ -1,8 +1,12 @@
-"""Streaming form of the appointment triggers: each micro-batch of status changes is applied to the latest
-appointments snapshot and written as the next snapshot, named by batch id.
+"""Streaming form of the appointment triggers: each micro-batch of changes is applied to the current
+version of the appointments it names, in firing order, and only those rows are written.
 
-A replayed batch rewrites its own snapshot from the snapshot before it, so restarts never apply a change
-twice; the checkpoint records which files each batch read.
+Storage is merge-on-read. The base table is never rewritten: each micro-batch writes the new versions of
+the rows it changed to ``<store>/versions/batch_id=<n>`` and its authorization usage ledger to
+``<store>/ledger/batch_id=<n>``. The current table is the base with each id replaced by its latest version.
+A batch replayed after a failure overwrites its own folders and reads only earlier batches, so it never
+applies a change twice; the checkpoint records which change files each batch read. The versions grow with
+the changes, not with the table; folding them into a new base now and then keeps reads short.
 """
 
 from __future__ import annotations
@@ -11,35 +15,65 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from clinicflow.operators.changes import apply_appointment_changes
 
-CHANGE_SCHEMA = "seq bigint, id bigint, status string, ts timestamp"
+CHANGE_SCHEMA = "seq bigint, id bigint, status string, ts timestamp, autorizacao_item_id bigint"
 
 
-def latest_snapshot(store: str, before_batch: int | None = None) -> str | None:
-    """Path of the newest written snapshot, optionally only those of earlier batches."""
-    if not os.path.isdir(store):
+def _read(spark: SparkSession, path: str, before_batch: int | None) -> DataFrame | None:
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
         return None
-    ids = sorted(
-        int(n.split("=")[1]) for n in os.listdir(store)
-        if n.startswith("batch_id=") and os.path.exists(os.path.join(store, n, "_SUCCESS"))
-    )
-    if before_batch is not None:
-        ids = [i for i in ids if i < before_batch]
-    return os.path.join(store, f"batch_id={ids[-1]}") if ids else None
+    return df.where(F.col("batch_id") < before_batch) if before_batch is not None else df
+
+
+def latest_versions(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame | None:
+    """Latest written version of each changed appointment, from batches before ``before_batch``."""
+    v = _read(spark, os.path.join(store, "versions"), before_batch)
+    if v is None:
+        return None
+    cols = [c for c in v.columns if c not in ("id", "batch_id")]
+    return v.groupBy("id").agg(F.max_by(F.struct(*cols), "batch_id").alias("r")).select("id", "r.*")
+
+
+def current_appointments(spark: SparkSession, store: str, base: DataFrame, before_batch: int | None = None) -> DataFrame:
+    """The appointments table as of the end of the batches before ``before_batch`` (all, if None)."""
+    v = latest_versions(spark, store, before_batch)
+    if v is None:
+        return base
+    return base.join(v.select("id"), "id", "left_anti").unionByName(v.select(*base.columns))
+
+
+def item_usage(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame | None:
+    """Used units of every item that earlier batches touched, after their last event."""
+    led = _read(spark, os.path.join(store, "ledger"), before_batch)
+    if led is None:
+        return None
+    return led.groupBy("item_id").agg(F.max_by("utilizadas", F.struct("batch_id", "seq", "sub")).alias("utilizadas"))
 
 
 def stream_appointment_changes(
     spark: SparkSession, changes_dir: str, base: DataFrame, agendas: DataFrame, pacientes: DataFrame,
-    store: str, checkpoint: str, as_of: dt.datetime, max_files_per_trigger: int | None = None,
+    store: str, checkpoint: str, as_of: dt.datetime, autorizacoes: DataFrame | None = None,
+    max_files_per_trigger: int | None = None,
 ):
     """Start the query (available-now trigger); ``base`` is the appointments table before any change."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_snapshot(store, batch_id)
-        current = spark.read.parquet(prev) if prev else base
-        _, table = apply_appointment_changes(batch, current, agendas, pacientes, as_of)
-        table.write.mode("overwrite").parquet(os.path.join(store, f"batch_id={batch_id}"))
+        ids = batch.select("id").distinct()
+        v = latest_versions(spark, store, batch_id)
+        touched = base.join(ids, "id")
+        if v is not None:
+            tv = v.join(ids, "id").select(*base.columns)
+            touched = touched.join(tv.select("id"), "id", "left_anti").unionByName(tv)
+        start = item_usage(spark, store, batch_id) if autorizacoes is not None else None
+        changed, _, ledger = apply_appointment_changes(batch, touched, agendas, pacientes, as_of, autorizacoes, start)
+        changed.write.mode("overwrite").parquet(os.path.join(store, "versions", f"batch_id={batch_id}"))
+        if ledger is not None:
+            ledger.write.mode("overwrite").parquet(os.path.join(store, "ledger", f"batch_id={batch_id}"))
 
     reader = spark.readStream.schema(CHANGE_SCHEMA)
     if max_files_per_trigger:

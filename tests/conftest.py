@@ -1,9 +1,8 @@
 import os
-import tempfile
 
 import pytest
 
-from clinicflow.session import build_session
+from clinicflow.session import build_session, shared_dir
 
 
 def data_root() -> str:
@@ -13,8 +12,7 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = build_session(shuffle_partitions=8)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="clinicflow-test-"))
+    shared_dir(s)
     yield s
     s.stop()
 
