@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -18,33 +19,35 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 EVENT_SCHEMA = "agenda_logica_id bigint, data date, hora int, ts timestamp, acao string, paciente_id bigint"
 OUTPUT_SCHEMA = ("agenda_logica_id bigint, data date, hora int, ts timestamp, acao string, paciente_id bigint, "
                  "resultado string, titular bigint, expira_em timestamp, vencida boolean")
+OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
 STATE_SCHEMA = "titular bigint, expira_em timestamp"
 HOLD = dt.timedelta(hours=24)
 
 
-def fold_slot(key, events: pd.DataFrame, holder, expiry) -> tuple[list[dict], object, object]:
+def fold_slot(key, events: pd.DataFrame, holder, expiry) -> tuple[dict[str, list], object, object]:
     """Apply one slot's events in time order to its current hold (open while ``expiry`` is set); returns the
-    output rows and the new hold."""
-    rows = []
-    for e in events.sort_values(["ts", "acao"]).itertuples(index=False):
-        ts = pd.Timestamp(e.ts)
-        pid = None if pd.isna(e.paciente_id) else int(e.paciente_id)
-        if e.acao == "reservar":
+    output columns and the new hold. The loop runs over plain arrays, one pass per slot."""
+    order = np.lexsort((events["acao"].to_numpy(), events["ts"].to_numpy()))
+    ts_all = pd.to_datetime(events["ts"]).iloc[order].tolist()
+    acts = events["acao"].iloc[order].tolist()
+    pids = [None if pd.isna(p) else int(p) for p in events["paciente_id"].iloc[order].tolist()]
+    out: dict[str, list] = {c: [] for c in OUTPUT_COLUMNS}
+    for ts, acao, pid in zip(ts_all, acts, pids):
+        if acao == "reservar":
             if expiry is None:
                 holder, expiry, res = pid, ts + HOLD, "reservada"
             else:
                 res = "recusada"
-        elif e.acao == "prorrogar" and expiry is not None:
+        elif acao == "prorrogar" and expiry is not None:
             expiry, res = max(ts, expiry) + HOLD, "prorrogada"
-        elif e.acao in ("confirmar", "liberar") and expiry is not None:
-            holder, expiry, res = None, None, "confirmada" if e.acao == "confirmar" else "liberada"
+        elif acao in ("confirmar", "liberar") and expiry is not None:
+            holder, expiry, res = None, None, "confirmada" if acao == "confirmar" else "liberada"
         else:
             res = "ignorada"
-        rows.append({
-            "agenda_logica_id": key[0], "data": key[1], "hora": key[2], "ts": e.ts, "acao": e.acao, "paciente_id": pid,
-            "resultado": res, "titular": holder, "expira_em": expiry, "vencida": bool(expiry is not None and ts > expiry),
-        })
-    return rows, holder, expiry
+        for c, v in zip(OUTPUT_COLUMNS, (key[0], key[1], key[2], ts, acao, pid, res, holder, expiry,
+                                         bool(expiry is not None and ts > expiry))):
+            out[c].append(v)
+    return out, holder, expiry
 
 
 def _stateful(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -53,13 +56,14 @@ def _stateful(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[
         holder, expiry = state.get
         expiry = pd.Timestamp(expiry) if expiry is not None else None
     events = pd.concat(list(pdfs), ignore_index=True)
-    rows, holder, expiry = fold_slot(key, events, holder, expiry)
+    cols, holder, expiry = fold_slot(key, events, holder, expiry)
     if expiry is None:
         state.remove()
     else:
         state.update((holder, expiry.to_pydatetime()))
-    out = pd.DataFrame(rows, columns=[c.split()[0] for c in OUTPUT_SCHEMA.split(", ")])
-    yield out.astype({"paciente_id": "Int64", "titular": "Int64"})
+    for c in ("agenda_logica_id", "hora", "paciente_id", "titular"):
+        cols[c] = pd.array(cols[c], dtype="Int64")
+    yield pd.DataFrame(cols)
 
 
 def hold_lifecycle(events: DataFrame) -> DataFrame:
