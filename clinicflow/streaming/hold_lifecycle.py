@@ -1,27 +1,36 @@
 """Streaming hold lifecycle per slot: claimed, extended, expiring, overdue, settled.
 
-Hold events (slot, time, action, patient) are processed per slot with ``applyInPandasWithState``: the state
-holds the slot's current hold (holder, expiry); a claim on a slot whose hold is still open — overdue
-included — is refused, since an overdue hold keeps blocking until it is settled. Each event yields one row
-with the slot's state after it. Slots are independent keys, spread over tasks by the stream's shuffle.
+Hold events (slot, time, action, patient) are folded per slot over the slot's current hold (holder,
+expiry): a claim on a slot whose hold is still open — overdue included — is refused, since an overdue hold
+keeps blocking until it is settled. Each event yields one row with the slot's state after it. Slots are
+independent keys, spread over tasks by the stream's shuffle.
+
+Two forms compute the same rows. ``stream_hold_states`` folds inside the JVM in each micro-batch and keeps
+the state as rows written per batch; it is the one to run at volume. ``hold_lifecycle`` keeps the state in
+Structured Streaming's state store with ``applyInPandasWithState``, paying one Python call per slot and
+micro-batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 EVENT_SCHEMA = "agenda_logica_id bigint, data date, hora int, ts timestamp, acao string, paciente_id bigint"
 OUTPUT_SCHEMA = ("agenda_logica_id bigint, data date, hora int, ts timestamp, acao string, paciente_id bigint, "
                  "resultado string, titular bigint, expira_em timestamp, vencida boolean")
 OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
 STATE_SCHEMA = "titular bigint, expira_em timestamp"
-HOLD = dt.timedelta(hours=24)
+HOLD_HOURS = 24
+HOLD = dt.timedelta(hours=HOLD_HOURS)
 
 
 def fold_slot(key, events: pd.DataFrame, holder, expiry) -> tuple[dict[str, list], object, object]:
@@ -71,3 +80,79 @@ def hold_lifecycle(events: DataFrame) -> DataFrame:
     return events.groupBy("agenda_logica_id", "data", "hora").applyInPandasWithState(
         _stateful, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+
+
+# ---------------------------------------------------------------------------------------------------------
+# JVM-side form: the same rules folded per slot with ``aggregate`` in each micro-batch, state kept as rows
+# ---------------------------------------------------------------------------------------------------------
+
+SLOT = ["agenda_logica_id", "data", "hora"]
+_EV = "struct<ts:timestamp,acao:string,paciente_id:bigint>"
+_OUT = ("struct<ts:timestamp,acao:string,paciente_id:bigint,resultado:string,titular:bigint,expira_em:timestamp,"
+        "vencida:boolean>")
+
+
+def fold_holds(events: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Apply a batch of hold events per slot, in time order (then action), from each slot's stored hold
+    (``state``: slot, titular, expira_em; none means free). Same rules as ``fold_slot``, evaluated inside the
+    JVM: one sorted array of the slot's events of this batch and a small state struct. Returns (one row per
+    event, the new state of every slot the batch touched; a settled slot has ``expira_em`` NULL)."""
+    per_slot = events.groupBy(*SLOT).agg(
+        F.array_sort(F.collect_list(F.struct("ts", "acao", "paciente_id").cast(_EV))).alias("ev"))
+    if state is not None:
+        per_slot = per_slot.join(state.select(*SLOT, "titular", "expira_em"), SLOT, "left")
+    else:
+        per_slot = per_slot.withColumn("titular", F.lit(None).cast("bigint")).withColumn("expira_em", F.lit(None).cast("timestamp"))
+    hold = F.expr(f"INTERVAL {HOLD_HOURS} HOURS")
+    init = F.struct(F.col("titular").alias("h"), F.col("expira_em").alias("x"), F.array().cast(f"array<{_OUT}>").alias("out"))
+
+    def step(s, e):
+        open_ = s["x"].isNotNull()
+        claim = e["acao"] == "reservar"
+        extend = (e["acao"] == "prorrogar") & open_
+        settle = e["acao"].isin("confirmar", "liberar") & open_
+        won = claim & ~open_
+        h = F.when(won, e["paciente_id"]).when(settle, F.lit(None).cast("bigint")).otherwise(s["h"])
+        x = (F.when(won, e["ts"] + hold).when(extend, F.greatest(e["ts"], s["x"]) + hold)
+             .when(settle, F.lit(None).cast("timestamp")).otherwise(s["x"]))
+        res = (F.when(claim, F.when(won, F.lit("reservada")).otherwise(F.lit("recusada")))
+               .when(extend, F.lit("prorrogada"))
+               .when(settle, F.when(e["acao"] == "confirmar", F.lit("confirmada")).otherwise(F.lit("liberada")))
+               .otherwise(F.lit("ignorada")))
+        row = F.struct(e["ts"].alias("ts"), e["acao"].alias("acao"), e["paciente_id"].alias("paciente_id"), res.alias("resultado"),
+                       h.alias("titular"), x.alias("expira_em"), F.coalesce(x.isNotNull() & (e["ts"] > x), F.lit(False)).alias("vencida"))
+        return F.struct(h.alias("h"), x.alias("x"), F.array_append(s["out"], row).alias("out"))
+
+    folded = per_slot.select(*SLOT, F.aggregate("ev", init, step).alias("f"))
+    rows = folded.select(*SLOT, F.explode("f.out").alias("r")).select(*SLOT, "r.*")
+    new_state = folded.select(*SLOT, F.col("f.h").alias("titular"), F.col("f.x").alias("expira_em"))
+    return rows, new_state
+
+
+def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+    except AnalysisException:
+        return None
+
+
+def stream_hold_states(spark: SparkSession, source: str, store: str, checkpoint: str, max_files_per_trigger: int | None = None):
+    """Streaming hold lifecycle with the fold in the JVM. Each micro-batch reads the latest state of the
+    slots it touches from earlier batches, folds its events and writes ``<store>/eventos/batch_id=<n>`` and
+    ``<store>/estado/batch_id=<n>``; a replayed batch overwrites both and reads only earlier batches."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        prev = _read_before(spark, os.path.join(store, "estado"), batch_id)
+        state = None
+        if prev is not None:
+            slots = batch.select(*SLOT).distinct()
+            state = prev.join(slots, SLOT).groupBy(*SLOT).agg(
+                F.max_by(F.struct("titular", "expira_em"), "batch_id").alias("s")).select(*SLOT, "s.*")
+        rows, new_state = fold_holds(batch, state)
+        rows.write.mode("overwrite").parquet(os.path.join(store, "eventos", f"batch_id={batch_id}"))
+        new_state.write.mode("overwrite").parquet(os.path.join(store, "estado", f"batch_id={batch_id}"))
+
+    reader = spark.readStream.schema(EVENT_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return (reader.parquet(source).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
