@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.session import output_dir
 from clinicflow.sources.schemas import COPIED_BY_ID, SCHEMAS
-from clinicflow.sources.tables import conform, table_path, write_table
+from clinicflow.sources.tables import conform, distinct_rows, table_path, write_table
 
 # Tables sorted by date within each file, so row-group statistics let date filters skip data.
 DATE_SORTED = {"reservas": "data", "agendamentos": "data", "vagas_extras": "data", "agenda_legado": "dt_agenda"}
@@ -37,7 +37,7 @@ def conformed(df: DataFrame, name: str) -> DataFrame:
     if name == "webhook_mensagens":
         return first_deliveries(df)
     if name in COPIED_BY_ID:
-        return df.dropDuplicates(["id"])
+        return distinct_rows(df, name)
     return df
 
 

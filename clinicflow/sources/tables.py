@@ -43,8 +43,11 @@ def conform(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, name: str | None = None) -> DataFrame:
-    """Drop exact repeated rows. Tables whose copies share the id are deduplicated on ``id`` alone, which
-    shuffles one column instead of the whole row; others on every column."""
+    """Drop exact repeated rows.
+
+    In the tables whose rows may repeat (``COPIED_BY_ID``), rows equal in id are whole copies, so one row is
+    kept per id: the grouping key is one number, where grouping on every column would hash and compare the
+    long free-text columns too. Other tables are deduplicated on every column."""
     if name in COPIED_BY_ID and "id" in df.columns:
         return df.dropDuplicates(["id"])
     return df.dropDuplicates()

@@ -63,17 +63,24 @@ def stream_appointment_changes(
 ):
     """Start the query (available-now trigger); ``base`` is the appointments table before any change."""
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # The batch feeds several branches and two writes: keep it, the rows it touches and its ledger once.
+        batch = batch.persist()
         ids = batch.select("id").distinct()
         v = latest_versions(spark, store, batch_id)
         touched = base.join(ids, "id")
         if v is not None:
             tv = v.join(ids, "id").select(*base.columns)
             touched = touched.join(tv.select("id"), "id", "left_anti").unionByName(tv)
+        touched = touched.persist()
         start = item_usage(spark, store, batch_id) if autorizacoes is not None else None
         changed, _, ledger = apply_appointment_changes(batch, touched, agendas, pacientes, as_of, autorizacoes, start)
-        changed.write.mode("overwrite").parquet(os.path.join(store, "versions", f"batch_id={batch_id}"))
         if ledger is not None:
+            ledger = ledger.persist()
             ledger.write.mode("overwrite").parquet(os.path.join(store, "ledger", f"batch_id={batch_id}"))
+        changed.write.mode("overwrite").parquet(os.path.join(store, "versions", f"batch_id={batch_id}"))
+        for df in (ledger, touched, batch):
+            if df is not None:
+                df.unpersist()
 
     reader = spark.readStream.schema(CHANGE_SCHEMA)
     if max_files_per_trigger:

@@ -141,6 +141,7 @@ def stream_hold_states(spark: SparkSession, source: str, store: str, checkpoint:
     slots it touches from earlier batches, folds its events and writes ``<store>/eventos/batch_id=<n>`` and
     ``<store>/estado/batch_id=<n>``; a replayed batch overwrites both and reads only earlier batches."""
     def apply(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         prev = _read_before(spark, os.path.join(store, "estado"), batch_id)
         state = None
         if prev is not None:
@@ -150,6 +151,7 @@ def stream_hold_states(spark: SparkSession, source: str, store: str, checkpoint:
         rows, new_state = fold_holds(batch, state)
         rows.write.mode("overwrite").parquet(os.path.join(store, "eventos", f"batch_id={batch_id}"))
         new_state.write.mode("overwrite").parquet(os.path.join(store, "estado", f"batch_id={batch_id}"))
+        batch.unpersist()
 
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
