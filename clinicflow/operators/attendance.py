@@ -256,6 +256,37 @@ def daily_production(agendamentos: DataFrame, start: dt.date | None, end: dt.dat
     )
 
 
+# Lead-time bands of a booking, in days from its creation to the visit: (lowest day, highest day or None,
+# label). A booking keyed in after the visit has a negative lead and its own band, "registrado depois".
+LEAD_BANDS = (
+    (0, 0, "mesmo dia"),
+    (1, 7, "1 a 7 dias"),
+    (8, 30, "8 a 30 dias"),
+    (31, 90, "31 a 90 dias"),
+    (91, None, "mais de 90 dias"),
+)
+
+
+def no_show_by_lead_time(agendamentos: DataFrame, as_of: dt.date) -> DataFrame:
+    """No-show rate by how far ahead the visit was booked, per appointment type, to decide how far ahead to
+    open agendas. Counts past visits (before ``as_of``) whose outcome is known: attended or no-show, states
+    compared after trimming and lower-casing; imported rows whose no-show may be a cancellation
+    (``origem_incerta``) are left out. One row per type and band: attended, no-shows and the rate."""
+    a = appointments(agendamentos, "tipo", "data", "status", "criado_em", "origem_incerta").where(
+        (F.col("data") < F.lit(as_of)) & ~F.col("origem_incerta").eqNullSafe(True))
+    st = F.lower(F.trim("status"))
+    lead = F.datediff("data", F.to_date("criado_em"))
+    band = F.when(lead < 0, F.struct(F.lit(0).alias("o"), F.lit("registrado depois").alias("l")))
+    for i, (lo, hi, label) in enumerate(LEAD_BANDS, start=1):
+        cond = lead >= lo if hi is None else lead.between(lo, hi)
+        band = band.when(cond, F.struct(F.lit(i).alias("o"), F.lit(label).alias("l")))
+    k = a.where(st.isin("compareceu", "realizado", "faltou")).select("tipo", band.alias("b"), st.alias("st"))
+    g = k.groupBy("tipo", F.col("b.o").alias("faixa_ordem"), F.col("b.l").alias("faixa")).agg(
+        count_if(F.col("st") != "faltou").alias("presencas"), count_if(F.col("st") == "faltou").alias("faltas"))
+    return g.select("tipo", "faixa_ordem", "faixa", "presencas", "faltas",
+                    pct("faltas", F.col("presencas") + F.col("faltas")).alias("taxa_falta"))
+
+
 # ---------------------------------------------------------------------------------------------------------
 # Patient histories
 # ---------------------------------------------------------------------------------------------------------
@@ -527,6 +558,10 @@ def run_daily_production(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_production(Tables(spark, base_dir).agendamentos, HORIZON_START, HORIZON_END)
 
 
+def run_no_show_by_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return no_show_by_lead_time(Tables(spark, base_dir).agendamentos, DEFAULT_AS_OF_DATE)
+
+
 def run_patient_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     return patient_timeline(Tables(spark, base_dir).agendamentos, "proximos")
 
@@ -672,6 +707,22 @@ t AS (SELECT data, count(CASE WHEN status IS DISTINCT FROM 'cancelado' THEN 1 EN
   count(CASE WHEN status IS DISTINCT FROM 'cancelado' AND encaixe THEN 1 END) AS overbooked FROM a GROUP BY data)
 SELECT data, live, attended, no_shows, {_pct_sql('no_shows', 'attended + no_shows')} AS no_show_rate, overbooked FROM t"""
 
+_BANDS_SQL = " ".join(
+    f"WHEN lead BETWEEN {lo} AND {hi} THEN {i}" if hi is not None else f"WHEN lead >= {lo} THEN {i}"
+    for i, (lo, hi, _) in enumerate(LEAD_BANDS, start=1)
+)
+_LABELS_SQL = " ".join(f"WHEN {i} THEN '{label}'" for i, (_, _, label) in enumerate(LEAD_BANDS, start=1))
+
+NO_SHOW_BY_LEAD_TIME_SQL = f"""WITH a AS (SELECT DISTINCT id, tipo, data, status, criado_em, origem_incerta FROM agendamentos),
+k AS (SELECT tipo, lower(trim(status)) AS st, date_diff('day', CAST(criado_em AS DATE), data) AS lead FROM a
+      WHERE data < {_T} AND origem_incerta IS DISTINCT FROM true AND lower(trim(status)) IN ('compareceu', 'realizado', 'faltou')),
+b AS (SELECT tipo, st, CASE WHEN lead < 0 THEN 0 {_BANDS_SQL} END AS faixa_ordem FROM k),
+g AS (SELECT tipo, CAST(faixa_ordem AS INTEGER) AS faixa_ordem,
+        CASE faixa_ordem WHEN 0 THEN 'registrado depois' {_LABELS_SQL} END AS faixa,
+        count(CASE WHEN st <> 'faltou' THEN 1 END) AS presencas, count(CASE WHEN st = 'faltou' THEN 1 END) AS faltas
+      FROM b GROUP BY ALL)
+SELECT tipo, faixa_ordem, faixa, presencas, faltas, {_pct_sql('faltas', 'presencas + faltas')} AS taxa_falta FROM g"""
+
 PATIENT_TIMELINE_SQL = """SELECT paciente_id, CAST(position AS INTEGER) AS position, id AS agendamento_id, data, hora, status FROM (
   SELECT *, row_number() OVER (PARTITION BY paciente_id ORDER BY data, hora NULLS LAST, id) AS position
   FROM (SELECT DISTINCT * FROM agendamentos) WHERE paciente_id IS NOT NULL AND status = 'agendado')

@@ -11,6 +11,7 @@ CASES = [
     (a.run_payout_by_appointment, a.PAYOUT_BY_APPOINTMENT_SQL),
     (a.run_production_summary, a.PRODUCTION_SUMMARY_SQL),
     (a.run_daily_production, a.DAILY_PRODUCTION_SQL),
+    (a.run_no_show_by_lead_time, a.NO_SHOW_BY_LEAD_TIME_SQL),
     (a.run_patient_timeline, a.PATIENT_TIMELINE_SQL),
     (a.run_booking_history_checks, a.BOOKING_HISTORY_CHECKS_SQL),
     (a.run_preclose_exceptions, a.PRECLOSE_EXCEPTIONS_SQL),
