@@ -809,6 +809,34 @@ def run_doctor_double_booking(spark: SparkSession, base_dir: str) -> DataFrame:
     return doctor_double_booking(Tables(spark, base_dir).reservas)
 
 
+# Opening hours assumed for a room whose hours are not set, as minutes of the day (07:00 to 19:00).
+DEFAULT_OPEN_MIN = 7 * 60
+DEFAULT_CLOSE_MIN = 19 * 60
+
+
+def exam_room_load(salas: DataFrame, agendamentos: DataFrame, start: dt.date, end: dt.date,
+                   params: CapacityParams = DEFAULT_CAPACITY) -> DataFrame:
+    """Minutes of exams booked per active room and day against the minutes it is open, to size technician
+    shifts. Live exam and biometry bookings with a room and a time count ``exam_min`` minutes each; a room
+    is open from its opening to its closing time (07:00 to 19:00 when not set) times its simultaneous
+    capacity. Bookings are counted per room and day before meeting the fixed-size room registry."""
+    a = distinct_rows(agendamentos.select("id", "tipo", "status", "sala_id", "data", "hora"), "agendamentos").where(
+        F.col("tipo").isin("exame", "bio") & live_js() & F.col("sala_id").isNotNull() & F.col("hora").isNotNull()
+        & in_period("data", start, end))
+    per_day = a.groupBy("sala_id", "data").agg(F.count(F.lit(1)).alias("exames"))
+    open_min = F.greatest(F.coalesce("hora_fecha", F.lit(DEFAULT_CLOSE_MIN)) - F.coalesce("hora_abre", F.lit(DEFAULT_OPEN_MIN)), F.lit(0))
+    rooms = active_rooms(salas).select(F.col("id").alias("sala_id"), "nome", (open_min * F.col("cap")).alias("minutos_abertos"))
+    j = per_day.join(F.broadcast(rooms), "sala_id")
+    booked = F.col("exames") * params.exam_min
+    return j.select("sala_id", "nome", "data", "exames", booked.alias("minutos_reservados"), "minutos_abertos",
+                    pct(booked, F.col("minutos_abertos")).alias("ocupacao"))
+
+
+def run_exam_room_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return exam_room_load(t.salas, t.agendamentos, HORIZON_START, HORIZON_END)
+
+
 def run_room_free_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return room_free_intervals(t.salas, t.reservas, HORIZON_START, HORIZON_END)
@@ -1097,3 +1125,15 @@ u AS (
 g AS (SELECT agenda_logica_id, week_start, sum(s) AS released_slots, sum(b) AS booked FROM u GROUP BY ALL)
 SELECT agenda_logica_id, week_start, CAST(released_slots AS BIGINT) released_slots, CAST(booked AS BIGINT) booked,
   {_pct_sql('booked', 'released_slots')} AS pct FROM g"""
+
+
+EXAM_ROOM_LOAD_SQL = f"""WITH a AS (SELECT DISTINCT id, tipo, status, sala_id, data, hora FROM agendamentos),
+e AS (SELECT sala_id, data, count(*) AS exames FROM a
+      WHERE tipo IN ('exame', 'bio') AND status IS DISTINCT FROM 'cancelado' AND sala_id IS NOT NULL AND hora IS NOT NULL
+        AND data BETWEEN {_S} AND {_E} GROUP BY sala_id, data),
+r AS (SELECT id, nome, greatest(coalesce(hora_fecha, {DEFAULT_CLOSE_MIN}) - coalesce(hora_abre, {DEFAULT_OPEN_MIN}), 0)
+        * CASE WHEN coalesce(capacidade_simultanea, 0) = 0 THEN 1 ELSE capacidade_simultanea END AS minutos_abertos
+      FROM salas WHERE ativo IS DISTINCT FROM false)
+SELECT e.sala_id, r.nome, e.data, e.exames, e.exames * {DEFAULT_CAPACITY.exam_min} AS minutos_reservados, r.minutos_abertos,
+  {_pct_sql(f'e.exames * {DEFAULT_CAPACITY.exam_min}', 'r.minutos_abertos')} AS ocupacao
+FROM e JOIN r ON r.id = e.sala_id"""

@@ -19,6 +19,7 @@ CASES = [
     (c.run_weekly_kpis, c.WEEKLY_KPIS_SQL),
     (c.run_doctor_double_booking, c.DOCTOR_DOUBLE_BOOKING_SQL),
     (c.run_room_free_intervals, c.ROOM_FREE_INTERVALS_SQL),
+    (c.run_exam_room_load, c.EXAM_ROOM_LOAD_SQL),
     (c.run_backfill_block_agendas, c.BACKFILL_BLOCK_AGENDAS_SQL),
     (c.run_weekly_demand_by_agenda, c.WEEKLY_DEMAND_BY_AGENDA_SQL),
 ]
