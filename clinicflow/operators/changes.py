@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from clinicflow.operators.attendance import freeze_payouts, register_visits
 from clinicflow.operators.authorizations import authorization_items
 from clinicflow.operators.booking import stamp_cancellation
+from clinicflow.operators.units import replay_units
 from clinicflow.sources.tables import distinct_rows
 
-_USE = "struct<seq:bigint,sub:int,op:string,id:bigint,stored:boolean>"
-_ROW = "struct<seq:bigint,sub:int,op:string,agendamento_id:bigint,aceito:boolean,utilizadas:int>"
 
 
 def usage_events(changes: DataFrame, agendamentos: DataFrame) -> DataFrame:
@@ -57,29 +56,16 @@ def authorization_use(events: DataFrame, autorizacoes: DataFrame, start: DataFra
     event with its outcome and the units used after it. An item's events are those of one batch. ``start``
     (``item_id``, ``utilizadas``) overrides the stored used count, for items that earlier batches changed."""
     items = authorization_items(autorizacoes).select(
-        F.col("id").alias("item_id"), F.coalesce("quantidade_autorizada", F.lit(0)).alias("limite"),
+        F.col("id").alias("item_id"), F.coalesce("quantidade_autorizada", F.lit(0)).cast("int").alias("limite"),
         F.coalesce("quantidade_utilizada", F.lit(0)).alias("inicio"))
     if start is not None:
         items = items.join(start.select("item_id", F.col("utilizadas").alias("_u")), "item_id", "left").select(
             "item_id", "limite", F.coalesce("_u", "inicio").alias("inicio"))
-    per_item = events.groupBy("item_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "sub", "op", "id", "stored").cast(_USE))).alias("ev")).join(items, "item_id")
-    init = F.struct(F.col("inicio").cast("int").alias("used"), F.array().cast("array<bigint>").alias("acc"),
-                    F.array().cast(f"array<{_ROW}>").alias("out"))
-
-    def step(s, e):
-        is_use = e["op"] == "uso"
-        ok_use = is_use & (s["used"] < F.col("limite"))
-        ok_back = ~is_use & (e["stored"] | F.array_contains(s["acc"], e["id"]))
-        used = F.when(ok_use, s["used"] + 1).when(ok_back, F.greatest(s["used"] - 1, F.lit(0))).otherwise(s["used"])
-        acc = F.when(ok_use, F.array_append(s["acc"], e["id"])).when(ok_back, F.array_remove(s["acc"], e["id"])).otherwise(s["acc"])
-        row = F.struct(e["seq"].alias("seq"), e["sub"].alias("sub"), e["op"].alias("op"), e["id"].alias("agendamento_id"),
-                       (ok_use | ok_back).alias("aceito"), used.cast("int").alias("utilizadas"))
-        out = F.when(is_use | ok_back, F.array_append(s["out"], row)).otherwise(s["out"])
-        return F.struct(used.cast("int").alias("used"), acc.alias("acc"), out.alias("out"))
-
-    folded = per_item.select("item_id", "limite", F.aggregate("ev", init, step)["out"].alias("out"))
-    return folded.select("item_id", "limite", F.explode("out").alias("r")).select("item_id", "limite", "r.*")
+    ev = events.select("item_id", F.col("seq").cast("bigint").alias("k1"), F.col("sub").cast("bigint").alias("k2"), "op",
+                       F.col("id").alias("agendamento_id"), "stored", F.lit(None).cast("timestamp").alias("ts"))
+    out = replay_units(ev, items).where((F.col("op") == "uso") | F.col("aceito"))
+    return out.select("item_id", "limite", F.col("k1").alias("seq"), F.col("k2").cast("int").alias("sub"), "op", "agendamento_id",
+                      "aceito", "utilizadas")
 
 
 def apply_appointment_changes(

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from clinicflow.functions.exprs import is_
 from clinicflow.operators.authorizations import authorization_items
+from clinicflow.operators.units import replay_units
 from clinicflow.params import DEFAULT_AS_OF
 from clinicflow.session import output_dir
 from clinicflow.sources.tables import Tables, distinct_rows, write_table
 
-_EVENT = "struct<ts:timestamp,seq:int,op:string,agendamento_id:bigint>"
-_OUT = "struct<agendamento_id:bigint,op:string,ts:timestamp,aceito:boolean,utilizadas:int>"
 
 
 def ledger_events(agendamentos: DataFrame) -> DataFrame:
@@ -47,36 +46,17 @@ def ledger_events(agendamentos: DataFrame) -> DataFrame:
 
 def authorization_ledger(events: DataFrame, autorizacoes: DataFrame) -> DataFrame:
     """Replay usage events (``item_id``, ``ts``, ``seq``, ``op`` in uso/devolucao, ``agendamento_id``) per
-    item in time order: a use is accepted while fewer units are used than authorized; a return gives a unit
-    back only for an accepted use and never goes below zero; a use of an unknown item is rejected. One row
-    per event with its outcome and the units in use after it."""
+    item in time order, then ``seq``: a use is accepted while fewer units are used than authorized; a return
+    gives a unit back only for an accepted use and never goes below zero; a use of an unknown item is
+    rejected. One row per event with its outcome and the units in use after it. Hot items are folded by a
+    streaming pass instead of one array (see ``units.replay_units``)."""
     limits = authorization_items(autorizacoes).select(F.col("id").alias("item_id"), F.col("quantidade_autorizada").alias("limite"))
-    per_item = events.groupBy("item_id").agg(
-        F.array_sort(F.collect_list(F.struct("ts", "seq", "op", "agendamento_id"))).alias("ev")
-    ).join(limits, "item_id", "left")
-    init = F.struct(
-        F.lit(0).alias("used"),
-        F.array().cast("array<bigint>").alias("acc"),
-        F.array().cast(f"array<{_OUT}>").alias("out"),
-    )
-    limit = F.coalesce(F.col("limite"), F.lit(0))
-
-    def step(s, e):
-        is_use = e["op"] == "uso"
-        ok_use = is_use & (s["used"] < limit)
-        refund = ~is_use & F.array_contains(s["acc"], e["agendamento_id"])
-        used = F.when(ok_use, s["used"] + 1).when(refund, F.greatest(s["used"] - 1, F.lit(0))).otherwise(s["used"])
-        acc = F.when(ok_use, F.array_append(s["acc"], e["agendamento_id"])).when(
-            refund, F.array_remove(s["acc"], e["agendamento_id"])
-        ).otherwise(s["acc"])
-        row = F.struct(
-            e["agendamento_id"].alias("agendamento_id"), e["op"].alias("op"), e["ts"].alias("ts"),
-            F.when(is_use, ok_use).otherwise(refund).alias("aceito"), used.alias("utilizadas"),
-        )
-        return F.struct(used.alias("used"), acc.alias("acc"), F.array_append(s["out"], row).alias("out"))
-
-    folded = per_item.select("item_id", "limite", F.aggregate("ev", init, step)["out"].alias("out"))
-    return folded.select("item_id", "limite", F.explode("out").alias("r")).select("item_id", "limite", "r.*")
+    items = events.select("item_id").distinct().join(limits, "item_id", "left").select(
+        "item_id", F.col("limite").cast("int").alias("limite"), F.lit(0).alias("inicio"))
+    ev = events.select("item_id", F.unix_micros("ts").alias("k1"), F.col("seq").cast("bigint").alias("k2"), "op",
+                       F.col("agendamento_id").cast("bigint").alias("agendamento_id"), F.lit(False).alias("stored"), "ts")
+    out = replay_units(ev, items)
+    return out.select("item_id", "limite", "agendamento_id", "op", "ts", "aceito", "utilizadas")
 
 
 def pending_eye(agendamentos: DataFrame, solicitacoes: DataFrame, autorizacoes: DataFrame) -> DataFrame:
