@@ -6,7 +6,7 @@ the rows it changed to ``<store>/versions/batch_id=<n>`` and its authorization u
 ``<store>/ledger/batch_id=<n>``. The current table is the base with each id replaced by its latest version.
 A batch replayed after a failure overwrites its own folders and reads only earlier batches, so it never
 applies a change twice; the checkpoint records which change files each batch read. The versions grow with
-the changes, not with the table; folding them into a new base now and then keeps reads short.
+the changes, not with the table; ``compact`` folds them into a new base now and then, so reads stay short.
 """
 
 from __future__ import annotations
@@ -23,31 +23,47 @@ from clinicflow.operators.changes import apply_appointment_changes
 CHANGE_SCHEMA = "seq bigint, id bigint, status string, ts timestamp, autorizacao_item_id bigint"
 
 
-def _read(spark: SparkSession, path: str, before_batch: int | None) -> DataFrame | None:
+def _read(spark: SparkSession, path: str, before_batch: int | None, after_batch: int | None = None) -> DataFrame | None:
     try:
         df = spark.read.parquet(path)
     except AnalysisException:
         return None
-    return df.where(F.col("batch_id") < before_batch) if before_batch is not None else df
+    if before_batch is not None:
+        df = df.where(F.col("batch_id") < before_batch)
+    if after_batch is not None:
+        df = df.where(F.col("batch_id") > after_batch)
+    return df
 
 
-def latest_versions(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame | None:
-    """Latest written version of each changed appointment, from batches before ``before_batch``."""
-    v = _read(spark, os.path.join(store, "versions"), before_batch)
+def latest_versions(spark: SparkSession, store: str, before_batch: int | None = None, after_batch: int | None = None) -> DataFrame | None:
+    """Latest written version of each changed appointment, from batches before ``before_batch`` and after
+    ``after_batch`` (the batch a compacted base already holds)."""
+    v = _read(spark, os.path.join(store, "versions"), before_batch, after_batch)
     if v is None:
         return None
     cols = [c for c in v.columns if c not in ("id", "batch_id")]
     return v.groupBy("id").agg(F.max_by(F.struct(*cols), "batch_id").alias("r")).select("id", "r.*")
 
 
-def current_appointments(spark: SparkSession, store: str, base: DataFrame, before_batch: int | None = None) -> DataFrame:
-    """The appointments table as of the end of the batches before ``before_batch`` (all, if None)."""
-    v = latest_versions(spark, store, before_batch)
+def current_appointments(
+    spark: SparkSession, store: str, base: DataFrame, before_batch: int | None = None, base_upto: int | None = None
+) -> DataFrame:
+    """The appointments table as of the end of the batches before ``before_batch`` (all, if None). A base
+    written by ``compact`` already holds the batches up to ``base_upto``."""
+    v = latest_versions(spark, store, before_batch, base_upto)
     if v is None:
         return base
     return base.join(v.select("id"), "id", "left_anti").unionByName(v.select(*base.columns))
 
 
+def compact(spark: SparkSession, store: str, base: DataFrame, upto_batch: int, out_path: str, base_upto: int | None = None) -> str:
+    """Fold the versions of batches up to ``upto_batch`` into a new base written at ``out_path`` (a new
+    folder). Readers and later runs then pass that base with ``base_upto=upto_batch`` and read only the
+    versions after it, so reads stop growing with the history of changes."""
+    current_appointments(spark, store, base, upto_batch + 1, base_upto).write.mode("errorifexists").parquet(out_path)
+    return out_path
+
+
 def item_usage(spark: SparkSession, store: str, before_batch: int | None = None) -> DataFrame | None:
     """Used units of every item that earlier batches touched, after their last event."""
     led = _read(spark, os.path.join(store, "ledger"), before_batch)
@@ -59,14 +75,15 @@ def item_usage(spark: SparkSession, store: str, before_batch: int | None = None)
 def stream_appointment_changes(
     spark: SparkSession, changes_dir: str, base: DataFrame, agendas: DataFrame, pacientes: DataFrame,
     store: str, checkpoint: str, as_of: dt.datetime, autorizacoes: DataFrame | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, base_upto: int | None = None,
 ):
-    """Start the query (available-now trigger); ``base`` is the appointments table before any change."""
+    """Start the query (available-now trigger); ``base`` is the appointments table before any change, or a
+    base from ``compact`` holding the batches up to ``base_upto``."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several branches and two writes: keep it, the rows it touches and its ledger once.
         batch = batch.persist()
         ids = batch.select("id").distinct()
-        v = latest_versions(spark, store, batch_id)
+        v = latest_versions(spark, store, batch_id, base_upto)
         touched = base.join(ids, "id")
         if v is not None:
             tv = v.join(ids, "id").select(*base.columns)
