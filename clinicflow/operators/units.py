@@ -88,9 +88,12 @@ def replay_units(events: DataFrame, items: DataFrame, hot_events: int = HOT_ITEM
     against ``items`` (``item_id``, ``limite``, ``inicio`` — units used before the first event). A use is
     accepted while fewer than ``limite`` units are used (none when it is NULL); a return takes one back, never below zero, when
     it is ``stored`` or the appointment holds a unit from an accepted use. One row per event of a known
-    item with its outcome and the units used after it."""
+    item with its outcome and the units used after it. Whether any item is hot is learned first with one
+    aggregate over the events; when none is, the events are folded by arrays alone, without the split."""
     counts = events.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
     hot = counts.where(F.col("_n") > hot_events).select("item_id")
+    if hot.isEmpty():
+        return _fold_arrays(events, items)
     light_events = events.join(hot, "item_id", "left_anti")
     hot_events_df = events.join(hot, "item_id", "left_semi")
     return _fold_arrays(light_events, items).unionByName(_fold_sorted(hot_events_df, items))
