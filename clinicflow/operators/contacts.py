@@ -1,5 +1,5 @@
 """Messaging contacts and patient identification: clean contacts from the inbound feed, find the patients a
-phone may belong to, search patients by name, check tax ids and render confirmation messages.
+phone may belong to, search patients by name, check and assign tax ids and render confirmation messages.
 
 The feed repeats payloads (redeliveries) and one switchboard contact appears everywhere, so per-contact
 results are aggregates (``max_by`` with partial aggregation), never windows over a contact's whole history.
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.exprs import digits, is_, sql_date
@@ -101,8 +101,6 @@ def search_patients(pacientes: DataFrame, term: str, k: int = 8) -> DataFrame:
         return pacientes.limit(0).select(
             F.lit(None).cast("int").alias("rank"), F.col("id").alias("paciente_id"), "nome"
         )
-    from pyspark.sql import Window
-
     hits = pacientes.where(F.lower("nome").contains(t.lower())).select(F.col("id").alias("paciente_id"), "nome")
     top = hits.orderBy(F.col("nome").asc(), F.col("paciente_id").asc()).limit(k)
     return top.select(
@@ -161,6 +159,37 @@ def validate_tax_ids(pacientes: DataFrame) -> DataFrame:
     )
 
 
+def assign_tax_ids(submissions: DataFrame, pacientes: DataFrame) -> dict[str, DataFrame]:
+    """Store tax ids typed at reception (``seq``, ``paciente_id``, ``cpf``), keeping their digits. Fewer
+    than 11 digits, or none, is rejected ('curto'). A tax id that another patient already holds, or that
+    another patient submitted earlier in the batch without being rejected, is rejected ('em_uso').
+    Otherwise it is accepted ('aceito'). There is no check-digit test. An accepted tax id is stored on the
+    patient, whose record becomes 'completo'; the patient's last accepted submission wins. Stored holders
+    and the batch's first submitter are found per digit string with aggregates, so a tax id typed many
+    times never gathers its rows in one window.
+
+    Returns ``resultados`` (one row per submission) and ``pacientes`` (the new table)."""
+    sub = submissions.select("seq", "paciente_id", digits("cpf").alias("digits"))
+    stored = pacientes.where(F.col("cpf").isNotNull()).select(F.col("id").alias("_holder"), digits("cpf").alias("digits"))
+    holders = stored.groupBy("digits").agg(F.min("_holder").alias("_h1"), F.max("_holder").alias("_h2"))
+    j0 = sub.join(holders, "digits", "left")
+    held_by_other = (F.col("_h1").isNotNull() & ((F.col("_h1") != F.col("paciente_id")) | (F.col("_h2") != F.col("paciente_id"))))
+    short = F.coalesce(F.length("digits"), F.lit(0)) < 11
+    j0 = j0.withColumn("_short", short).withColumn("_held", F.coalesce(held_by_other, F.lit(False)))
+    first = j0.where(~F.col("_short") & ~F.col("_held")).groupBy("digits").agg(F.min_by("paciente_id", "seq").alias("_first"))
+    j = j0.join(first, "digits", "left")
+    res = (F.when(F.col("_short"), F.lit("curto"))
+           .when(F.col("_held") | (F.col("_first") != F.col("paciente_id")), F.lit("em_uso"))
+           .otherwise(F.lit("aceito")))
+    out = j.select("seq", "paciente_id", "digits", res.alias("resultado"))
+    last = out.where(F.col("resultado") == "aceito").groupBy("paciente_id").agg(F.max_by("digits", "seq").alias("_cpf"))
+    new = pacientes.join(last.withColumnRenamed("paciente_id", "id"), "id", "left").select(
+        *[F.coalesce(F.col("_cpf"), F.col("cpf")).alias("cpf") if c == "cpf"
+          else F.when(F.col("_cpf").isNotNull(), F.lit("completo")).otherwise(F.col("status_cadastro")).alias(c)
+          if c == "status_cadastro" else F.col(c) for c in pacientes.columns])
+    return {"resultados": out, "pacientes": new}
+
+
 def hhmm(minutes: str | Column) -> Column:
     m = F.col(minutes) if isinstance(minutes, str) else minutes
     return F.format_string("%02d:%02d", F.floor(m / 60).cast("int"), (m % 60).cast("int"))

@@ -124,3 +124,22 @@ def test_resolve_contacts_one_sender_row_per_key_under_repeats(spark):
     out = messaging.resolve_contacts(incoming, empty, spark.createDataFrame([], "contato_id bigint, paciente_id bigint"))
     assert out["resolvidos"].count() == 1
     assert out["conversas"].count() == 7
+
+
+def test_assign_tax_ids(spark):
+    from clinicflow.operators.contacts import assign_tax_ids
+
+    # Made-up tax ids for the test.
+    pacientes = spark.createDataFrame(
+        [(1, "111.111.111-11", "incompleto"), (2, None, "incompleto"), (3, None, None), (4, "22222222222", "completo"), (5, None, None)],
+        "id bigint, cpf string, status_cadastro string")
+    subs = spark.createDataFrame(
+        [(1, 2, "333.333.333-33"), (2, 3, "33333333333"), (3, 5, "12345"), (4, 2, "111 111 111 11"),
+         (5, 1, "11111111111"), (6, 5, "444.444.444-44"), (7, 5, "555.555.555-55"), (8, 3, None)],
+        "seq bigint, paciente_id bigint, cpf string")
+    out = assign_tax_ids(subs, pacientes)
+    got = {r.seq: r.resultado for r in out["resultados"].collect()}
+    assert got == {1: "aceito", 2: "em_uso", 3: "curto", 4: "em_uso", 5: "aceito", 6: "aceito", 7: "aceito", 8: "curto"}
+    p = {r.id: (r.cpf, r.status_cadastro) for r in out["pacientes"].collect()}
+    assert p == {1: ("11111111111", "completo"), 2: ("33333333333", "completo"), 3: (None, None),
+                 4: ("22222222222", "completo"), 5: ("55555555555", "completo")}
