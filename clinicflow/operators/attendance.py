@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.exprs import (
-    ATTENDED,
     OPEN_STATES,
     attended,
     count_if,
