@@ -88,7 +88,7 @@ def n_repeat_words(words: Column) -> Column:
 
 def _repeated_neighbours(words: Column) -> Column:
     """Words equal to the word before."""
-    return F.size(F.filter(words, lambda w, i: (i > 0) & (F.get(words, i - 1) == w)))
+    return _with(words, lambda ws: F.size(F.filter(ws, lambda w, i: (i > 0) & (F.get(ws, i - 1) == w))))
 
 
 def _with(value: Column, use) -> Column:
