@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -252,14 +253,14 @@ def remove_repeats(docs: DataFrame, size: int | None = None) -> DataFrame:
         order = kept[np.lexsort((ids[found.doc[kept]], found.identity[kept], found.key[kept]))]
         one = order[np.concatenate([[True], found.identity[order][1:] != found.identity[order][:-1]])]
         text, name = np.frombuffer(b"".join(texts), np.uint8), shard["shard"][0].as_py()
-        sent = []
+        sent, packed = [], zstandard.ZstdCompressor(level=1)
         for part, cut in _cut_by_range(found.key[one], ranges):
             own = one[cut]
             lengths = found.windows[own] + LENGTH  # with the end
             content = text[np.minimum(np.repeat(found.start[own], lengths) + _spread(lengths), len(text) - 1)]
             content[np.cumsum(lengths) - 1] = 255
             columns = found.identity[own], found.windows[own].astype(np.uint8), ids[found.doc[own]]
-            sent.append((part, name, *map(to_planes, columns), content.tobytes()))
+            sent.append((part, name, *map(to_planes, columns), packed.compress(content.tobytes())))
         return table(SENT, sent)
 
     def compare(sent: pa.Table) -> pa.Table:
@@ -271,7 +272,8 @@ def remove_repeats(docs: DataFrame, size: int | None = None) -> DataFrame:
         one, smallest = np.empty(len(keys), np.int64), np.full(len(keys), NO_ID)
         one[which] = np.arange(len(which))
         np.minimum.at(smallest, which, first)
-        text = np.frombuffer(b"".join(sent["text"].to_pylist()), np.uint8)
+        unpacked = zstandard.ZstdDecompressor()
+        text = np.frombuffer(b"".join(map(unpacked.decompress, sent["text"].to_pylist())), np.uint8)
         lengths = windows + LENGTH
         begin = (np.cumsum(lengths) - lengths)[one]
         text = text[np.repeat(begin, lengths[one]) + _spread(lengths[one])]
