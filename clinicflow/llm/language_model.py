@@ -24,7 +24,7 @@ from clinicflow.llm.shards import distinct, from_planes, in_shards, mix, range_s
 END = xxhash.xxh64_intdigest(b"\n")  # no word contains a line break
 #: Contexts are grouped by the power of two of their count, up to this many groups.
 BUCKETS = 16
-SAMPLE_DOCUMENTS = 2_000
+SAMPLE_DOCUMENTS = 1_000
 SAMPLE_TYPES = 100_000  # at most about so many distinct words tell how many there are
 #: Shares of the pair estimate, the word estimate and the constant before anything is learned.
 FIRST_WEIGHTS = (0.3, 0.6, 0.1)
