@@ -71,7 +71,7 @@ def links(distinct: DataFrame, distance: int = 3) -> DataFrame:
     cells one step up in a coordinate; the other direction is found from the other side. What meets in a cell is
     compared bit by bit.
     """
-    blocks = distance // 2 + 1
+    blocks = max(2, distance // 2 + 1)  # a block and a step up in it fit a signed long
     edges = [32 * i // blocks for i in range(blocks + 1)]
     counts = _segment_counts(F.col("fingerprint"))
     cells = distinct.select(

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from clinicflow.llm import corpus
 
 #: Look-alikes in order, and the letter that stands for each: digits and signs, then Cyrillic and Greek letters.
-LOOK_ALIKES = "013457@$!|l" + "асеорхуіѕјԁһ" + "αεικορτυχ"
-LETTERS = "oieastasiii" + "aceopxyisjdh" + "aeikoptux"
+LOOK_ALIKES = "013457@$l" + "асеорхуіѕјԁһ" + "αεικορτυχ"
+LETTERS = "oieastasi" + "aceopxyisjdh" + "aeikoptux"
 
 TOXIC_SHARE = 0.006  # least share of toxic texts that use a term, so that rarer languages have terms too
 LEAST_TEXTS = 3
