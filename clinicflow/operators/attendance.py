@@ -576,7 +576,7 @@ def run_preclose_exceptions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_day_agenda(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return day_agenda(t.agendamentos, t.pacientes, t.convenios, t.medicos, t.salas, t.agendas_logicas)
+    return day_agenda(t.agendamentos, t.pacientes, t.convenios, t.medicos, t.salas, t.agendas_logicas, DEFAULT_AS_OF_DATE)
 
 
 def run_reception_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -591,7 +591,7 @@ def run_active_agendas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_surgery_board(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
-    return surgery_board(t.agendamentos, t.pacientes, t.agendas_logicas, DEFAULT_AS_OF_DATE)
+    return surgery_board(t.agendamentos, t.pacientes, t.agendas_logicas, DEFAULT_AS_OF_DATE, DEFAULT_AS_OF_DATE)
 
 
 def run_surgery_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -752,13 +752,13 @@ UNION ALL
 SELECT id, paciente_id, 'chegou_sem_atendimento' FROM j
   WHERE chegada_em IS NOT NULL AND status IS DISTINCT FROM 'compareceu' AND status IS DISTINCT FROM 'realizado'"""
 
-DAY_AGENDA_SQL = """SELECT a.id AS agendamento_id, a.hora, a.status, p.nome AS paciente_nome, c.nome AS convenio_nome,
+DAY_AGENDA_SQL = f"""SELECT a.id AS agendamento_id, a.hora, a.status, p.nome AS paciente_nome, c.nome AS convenio_nome,
   m.nome AS medico_nome, s.nome AS sala_nome, g.nome AS agenda_nome,
   CASE WHEN a.status = 'agendado' THEN 'chegadas' WHEN a.status IN ('aguardando', 'em_atendimento') THEN 'fila' END AS lane
 FROM (SELECT DISTINCT * FROM agendamentos) a
 LEFT JOIN pacientes p ON p.id = a.paciente_id LEFT JOIN convenios c ON c.id = p.convenio_id
 LEFT JOIN medicos m ON m.id = a.medico_id LEFT JOIN salas s ON s.id = a.sala_id
-LEFT JOIN agendas_logicas g ON g.id = a.agenda_logica_id"""
+LEFT JOIN agendas_logicas g ON g.id = a.agenda_logica_id WHERE a.data = DATE '{DEFAULT_AS_OF_DATE}'"""
 
 RECEPTION_KPIS_SQL = """SELECT a.data, count(*) AS booked,
   count(CASE WHEN a.status IS DISTINCT FROM 'agendado' THEN 1 END) AS checked_in,
@@ -782,7 +782,7 @@ SURGERY_BOARD_SQL = f"""SELECT a.id AS agendamento_id,
        ELSE trim(split_part(a.observacao, '|', 1)) END AS procedimento,
   CASE WHEN a.agenda_logica_id IS NULL THEN 'interno' ELSE g.local END AS local
 FROM (SELECT DISTINCT * FROM agendamentos) a LEFT JOIN pacientes p ON p.id = a.paciente_id
-LEFT JOIN agendas_logicas g ON g.id = a.agenda_logica_id WHERE a.tipo = 'cirurgia'"""
+LEFT JOIN agendas_logicas g ON g.id = a.agenda_logica_id WHERE a.tipo = 'cirurgia' AND a.data = DATE '{DEFAULT_AS_OF_DATE}'"""
 
 SURGERY_KPIS_SQL = """SELECT data, count(*) AS total, count(CASE WHEN status = 'compareceu' THEN 1 END) AS performed,
   count(CASE WHEN medico_id IS NULL THEN 1 END) AS no_surgeon, count(CASE WHEN sala_id IS NULL THEN 1 END) AS no_room,

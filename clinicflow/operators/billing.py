@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.exprs import attended, is_
@@ -125,12 +125,17 @@ def reconcile_payments(charges: DataFrame, payments: DataFrame, surgeries: DataF
 def approval_clocks(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Minutes from opened to answered and from answered to closed per approval request (``pedido_id``,
     ``etapa`` in aberto/respondido/fechado, ``ts``); a clock still open runs to ``as_of``; the second clock
-    starts only once answered."""
+    starts only once answered. An answer before the opening, or a closing before the answer, does not count."""
     now = F.lit(as_of).cast("timestamp")
-    g = events.groupBy("pedido_id").agg(
-        F.min(F.when(F.col("etapa") == "aberto", F.col("ts"))).alias("aberto_em"),
-        F.min(F.when(F.col("etapa") == "respondido", F.col("ts"))).alias("respondido_em"),
-        F.min(F.when(F.col("etapa") == "fechado", F.col("ts"))).alias("fechado_em"),
+    request = Window.partitionBy("pedido_id")
+
+    def first(step: str, after: str | None = None):
+        counts = (F.col("etapa") == step) & (F.col("ts") >= F.col(after) if after else F.lit(True))
+        return F.min(F.when(counts, F.col("ts"))).over(request)
+
+    timed = events.withColumn("aberto_em", first("aberto")).withColumn("respondido_em", first("respondido", "aberto_em"))
+    g = timed.withColumn("fechado_em", first("fechado", "respondido_em")).groupBy("pedido_id").agg(
+        *[F.first(c).alias(c) for c in ("aberto_em", "respondido_em", "fechado_em")]
     )
 
     def minutes(a, b):

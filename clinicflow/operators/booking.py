@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.exprs import is_
+from clinicflow.params import CLINIC_TIMEZONE
 from clinicflow.sources.tables import distinct_rows
 
 # Minute of day of the post-operative visit (07:30).
@@ -218,7 +219,7 @@ def check_in_and_route(commands: DataFrame, agendamentos: DataFrame, pacientes:
     optional ``destino``) per appointment in order: check-in needs a tax id and sets 'aguardando'; routing
     sets 'em_atendimento' and appends the destination to the note (ground floor by default for patients who
     cannot climb stairs); undo restores 'agendado'. Returns the final state per appointment and the rejected
-    commands. Each appointment's commands are folded with ``aggregate`` over its short, ordered list."""
+    commands; only a checked-in appointment can be routed. Each appointment's commands are folded with ``aggregate`` over its short, ordered list."""
     a = distinct_rows(agendamentos.select("id", "paciente_id", "status", "observacao"), "agendamentos")
     p = pacientes.select(F.col("id").alias("paciente_id"), F.coalesce(F.trim("cpf"), F.lit("")).alias("_cpf"), "sobe_escada")
     cmds = commands.groupBy("agendamento_id").agg(
@@ -245,6 +246,8 @@ def check_in_and_route(commands: DataFrame, agendamentos: DataFrame, pacientes:
         dest = F.coalesce(c["destino"], default_dest)
         return (
             F.when(c["acao"] == "check_in", F.when(has_cpf, ok(F.lit("aguardando"), acc["obs"])).otherwise(reject("sem_cpf")))
+            .when((c["acao"] == "encaminhar") & ~F.coalesce(acc["status"].isin("aguardando", "em_atendimento"), F.lit(False)),
+                  reject("sem_check_in"))
             .when(c["acao"] == "encaminhar", ok(F.lit("em_atendimento"), F.concat_ws(" | ", acc["obs"], F.concat(F.lit("destino: "), dest))))
             .when(c["acao"] == "desfazer", ok(F.lit("agendado"), acc["obs"]))
             .otherwise(reject("acao_desconhecida"))
@@ -283,7 +286,7 @@ def surgery_checkout(checkouts: DataFrame, agendamentos: DataFrame, medicos: Dat
     )
 
 
-def stamp_cancellation(changes: DataFrame, agendamentos: DataFrame, tz: str = "UTC") -> DataFrame:
+def stamp_cancellation(changes: DataFrame, agendamentos: DataFrame, tz: str = CLINIC_TIMEZONE) -> DataFrame:
     """Stamp status changes (``seq``, ``id``, ``status``, ``ts``) onto appointments. Entering 'cancelado'
     from another status keeps or sets ``cancelado_em`` and records the notice as the hours from the change
     to the appointment start (wall clock in ``tz``, a missing time read as 00:00), rounded and at least 0.

@@ -62,18 +62,21 @@ def authorization_ledger(events: DataFrame, autorizacoes: DataFrame) -> DataFram
 def pending_eye(agendamentos: DataFrame, solicitacoes: DataFrame, autorizacoes: DataFrame) -> DataFrame:
     """Booking one eye of a both-eyes (AO) request with fewer than two units authorized leaves the other eye
     pending (OD booked leaves OE, OE leaves OD, anything else leaves AO); the request becomes 'entregue' and
-    takes the authorized quantity. The latest booking per request decides."""
+    takes the authorized quantity. The latest booking per request that uses an authorization item decides, by that
+    item's units."""
     last = (
-        distinct_rows(agendamentos.where(F.col("solicitacao_id").isNotNull()).select("id", "solicitacao_id", "lateralidade", "criado_em"), "agendamentos")
+        distinct_rows(agendamentos.where(F.col("solicitacao_id").isNotNull() & F.col("autorizacao_item_id").isNotNull())
+                      .select("id", "solicitacao_id", "lateralidade", "criado_em", "autorizacao_item_id"), "agendamentos")
         .groupBy("solicitacao_id")
-        .agg(F.max_by(F.upper(F.trim("lateralidade")), F.struct("criado_em", "id")).alias("olho"))
+        .agg(F.max_by(F.struct(F.upper(F.trim("lateralidade")).alias("olho"), "autorizacao_item_id"), F.struct("criado_em", "id")).alias("r"))
+        .select("solicitacao_id", "r.*")
     )
     items = authorization_items(autorizacoes).select(F.col("id").alias("autorizacao_item_id"), F.col("quantidade_autorizada").alias("_qtd"))
     s = solicitacoes.where(F.upper(F.trim("lateralidade")) == "AO").select(
-        F.col("id").alias("solicitacao_id"), "autorizacao_item_id", "quantidade_autorizada"
+        F.col("id").alias("solicitacao_id")
     )
-    j = s.join(last, "solicitacao_id").join(items, "autorizacao_item_id", "left")
-    qtd = F.coalesce("_qtd", "quantidade_autorizada", F.lit(0))
+    j = s.join(last, "solicitacao_id").join(items, "autorizacao_item_id")
+    qtd = F.coalesce("_qtd", F.lit(0))
     other = F.when(F.col("olho") == "OD", F.lit("OE")).when(F.col("olho") == "OE", F.lit("OD")).otherwise(F.lit("AO"))
     return j.where(qtd < 2).select(
         "solicitacao_id", other.alias("olhos_pendentes"), F.lit("entregue").alias("status"), qtd.cast("int").alias("quantidade_autorizada")

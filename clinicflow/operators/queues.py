@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.exprs import is_
+from clinicflow.params import DEFAULT_AS_OF
+from clinicflow.sources.tables import read_table, table_path
 
 # Priority values counted as urgent on the waitlist screen.
 URGENT_VALUES = ("urgencia",)
@@ -50,6 +52,16 @@ def wait_days(entrada: str, as_of: dt.datetime):
     return F.greatest(F.lit(0), F.floor(days + 0.5)).cast("int")
 
 
+def open_waitlist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored waitlist entries whose patient still waits: neither booked nor withdrawn."""
+    stored = spark.read.parquet(table_path(base_dir, "lista_espera"))
+    closed = F.coalesce(F.lower(F.trim("status")).isin("agendado", "desistiu"), F.lit(False))
+    return stored.where(~closed).select(
+        "id", "paciente_id", "agenda_logica_id", F.coalesce(F.lower(F.trim("prioridade")), F.lit("normal")).alias("prioridade"),
+        F.col("entrou_em").cast("timestamp").alias("entrada_em"), "observacao",
+    )
+
+
 def waitlist_rank(lista: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Position per agenda by priority (text order, descending, missing first: urgente, urgencia, normal),
     then entry time, with days waited."""
@@ -286,3 +298,15 @@ def exam_start_candidates(
     clash = grid.join(b, ["sala_id", "data"]).where((F.col("inicio") < F.col("b_fim")) & (F.col("inicio") + duration > F.col("b_ini"))).select("sala_id", "data", "inicio").distinct()
     free = grid.join(clash, ["sala_id", "data", "inicio"], "left_anti")
     return free.select("sala_id", "data", F.col("inicio").cast("int"), (F.col("inicio") + duration).cast("int").alias("fim"), (F.col("inicio") - lead).cast("int").alias("chegada"))
+
+
+def run_waitlist_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return waitlist_rank(open_waitlist(spark, base_dir), DEFAULT_AS_OF)
+
+
+def run_waitlist_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return waitlist_kpis(open_waitlist(spark, base_dir), read_table(spark, base_dir, "reservas"), DEFAULT_AS_OF)
+
+
+def run_waitlist_release_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    return waitlist_release_matches(open_waitlist(spark, base_dir), read_table(spark, base_dir, "reservas"), DEFAULT_AS_OF)

@@ -25,6 +25,9 @@ class CapacityParams:
 
 DEFAULT_CAPACITY = CapacityParams()
 
+# Zone of the clinic's wall clock: dates and minutes of day are local, timestamps are UTC.
+CLINIC_TIMEZONE = "America/Sao_Paulo"
+
 # Reference instant of the scheduled jobs: "now" and "today" are always passed in, never read from the clock.
 DEFAULT_AS_OF = dt.datetime(2026, 8, 19, 12, 0, 0)
 DEFAULT_AS_OF_DATE = DEFAULT_AS_OF.date()

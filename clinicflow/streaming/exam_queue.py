@@ -1,9 +1,7 @@
 """Streaming exam queue: the latest status of each exam booking, with the calling room and technician.
 
-Status events (exam id, time, status, room, technician) are grouped per exam and one-day event-time window
-with a watermark, so state for a day is dropped once the watermark passes it; each micro-batch's updated
-rows are written by batch id and the current view takes the latest row per exam. Events later than the
-watermark are dropped by the stream; the batch form over the full event log stays the authority.
+Each micro-batch writes the latest event of every exam that it holds, in a folder named by batch id; the current view
+takes the latest row per exam over all batches. The stream keeps no state, and an event counts however late it comes.
 """
 
 from __future__ import annotations
@@ -23,20 +21,18 @@ def latest_status(events: DataFrame) -> DataFrame:
     ).select("exame_agendamento_id", "r.*")
 
 
-def stream_exam_queue(spark: SparkSession, source: str, store: str, checkpoint: str, delay: str = "1 day",
+def stream_exam_queue(spark: SparkSession, source: str, store: str, checkpoint: str,
                       max_files_per_trigger: int | None = None):
+    """Write the latest event per exam of each micro-batch. Nothing is kept between batches and no event is too late:
+    :func:`current_queue` picks the latest over all of them."""
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    ev = reader.parquet(source).withWatermark("ts", delay)
-    agg = ev.groupBy("exame_agendamento_id", F.window("ts", "1 day")).agg(
-        F.max_by(F.struct("status", "sala_id", "tecnico", "ts"), F.struct("ts", "status")).alias("r")
-    ).select("exame_agendamento_id", "r.*")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(store, f"batch_id={batch_id}"))
+        latest_status(batch).write.mode("overwrite").parquet(os.path.join(store, f"batch_id={batch_id}"))
 
-    return agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    return reader.parquet(source).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def current_queue(spark: SparkSession, store: str) -> DataFrame:

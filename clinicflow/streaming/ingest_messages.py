@@ -1,13 +1,11 @@
 """Streaming intake of the inbound messaging feed into messages, attachments, contacts and conversations,
 exactly once per message despite redelivered payloads, late deliveries and restarts.
 
-The feed is read as a file stream in arrival order. Deduplication is Structured Streaming's stateful
-``dropDuplicates`` on the message id, with no watermark: late deliveries, however late, are still
-recognised as repeats, at the price of keeping one key per message in the state store (RocksDB, on disk,
-checkpointed with the query). Each micro-batch is written by ``foreachBatch`` into folders named by batch id
-and overwritten on replay, so a batch re-run after a failure replaces its own output instead of adding to it.
-Contacts and conversations are upserted as per-batch change rows; their current view takes the latest row
-per key across batches.
+The feed is read as a file stream in arrival order. Each micro-batch is written by ``foreachBatch`` into folders named
+by batch id and overwritten on replay, so a batch re-run after a failure replaces its own output instead of adding to
+it. The current views merge the rows of all batches: a message comes from its earliest delivery, a contact has its
+latest known phone and name, and a conversation starts with its first message. The result does not depend on how
+deliveries fall into batches, and no state is kept between them.
 """
 
 from __future__ import annotations
@@ -22,18 +20,18 @@ from clinicflow.functions.exprs import digits, is_
 from clinicflow.session import output_dir
 from clinicflow.sources.schemas import struct_type
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PARTS = ("mensagens", "anexos", "contatos", "conversas")
 
 
 def message_rows(batch: DataFrame) -> DataFrame:
-    """Stored form of deduplicated message deliveries."""
+    """Stored form of message deliveries."""
     number = digits("contact.number")
     return batch.select(
         F.col("message.id").alias("message_id"),
         "ticket_id",
         F.col("contact.id").alias("contact_id"),
         F.when(F.length(number) > 0, number).alias("telefone"),
+        F.trim("contact.name").alias("nome"),
         F.lower(F.trim(F.col("message.type"))).alias("tipo"),
         F.col("message.text").alias("texto"),
         F.col("message.timestamp").alias("enviada_em"),
@@ -43,24 +41,43 @@ def message_rows(batch: DataFrame) -> DataFrame:
     )
 
 
+def _earliest(messages: DataFrame) -> DataFrame:
+    """One row per message, from its earliest delivery."""
+    rest = [c for c in messages.columns if c not in ("message_id", "batch_id")]
+    return messages.groupBy("message_id").agg(F.min_by(F.struct(*rest), "recebido_em").alias("r")).select("message_id", "r.*")
+
+
+def _known(column: str):
+    """The latest value that is not missing."""
+    return F.max_by(column, F.when(F.col(column).isNotNull(), F.col("recebido_em"))).alias(column)
+
+
+def _contacts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("contact_id").agg(
+        _known("telefone"), _known("nome"), F.max("ultimo_contato").alias("ultimo_contato"), F.max("recebido_em").alias("recebido_em")
+    )
+
+
+def _conversations(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ticket_id").agg(
+        F.min_by("contact_id", "iniciada_em").alias("contact_id"), F.min("iniciada_em").alias("iniciada_em"),
+        F.max("recebido_em").alias("recebido_em"),
+    )
+
+
+MERGED = {"mensagens": _earliest, "anexos": _earliest, "contatos": _contacts, "conversas": _conversations}
+
+
 def _write_batch(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        m = message_rows(batch).persist()
+        m = _earliest(message_rows(batch)).persist()
         parts = {
             "mensagens": m,
             "anexos": m.where("is_attachment").select(
                 F.xxhash64("message_id").alias("id"), "message_id", "ticket_id", "contact_id", "arquivo_url", "recebido_em"
             ),
-            "contatos": m.groupBy("contact_id").agg(
-                F.max_by("telefone", F.when(F.col("telefone").isNotNull(), F.col("recebido_em"))).alias("telefone"),
-                F.max("enviada_em").alias("ultimo_contato"),
-                F.max("recebido_em").alias("recebido_em"),
-            ),
-            "conversas": m.groupBy("ticket_id").agg(
-                F.min_by("contact_id", "enviada_em").alias("contact_id"),
-                F.min("enviada_em").alias("iniciada_em"),
-                F.max("recebido_em").alias("recebido_em"),
-            ),
+            "contatos": _contacts(m.withColumn("ultimo_contato", F.col("enviada_em"))),
+            "conversas": _conversations(m.withColumn("iniciada_em", F.col("enviada_em"))),
         }
         for name, df in parts.items():
             df.write.mode("overwrite").parquet(os.path.join(store, name, f"batch_id={batch_id}"))
@@ -74,17 +91,14 @@ def start_ingest(
 ):
     """Start the intake query with an available-now trigger (process what has arrived, then stop); the
     caller waits on the returned query. Restarting with the same ``checkpoint`` resumes from the saved
-    progress and deduplication state."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    progress."""
     reader = spark.readStream.schema(struct_type("webhook_mensagens"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.parquet(source)
     created = events.where(is_("event", "message.created") & F.col("message.id").isNotNull())
-    unique = created.withColumn("_mid", F.col("message.id")).dropDuplicates(["_mid"]).drop("_mid")
     return (
-        unique.writeStream.foreachBatch(_write_batch(store))
+        created.writeStream.foreachBatch(_write_batch(store))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -98,20 +112,17 @@ def read_part(spark: SparkSession, store: str, name: str) -> DataFrame | None:
         return None
 
 
-def current(spark: SparkSession, store: str, name: str, key: str) -> DataFrame | None:
-    """Current view of an upserted part: the latest change row per key."""
+def current(spark: SparkSession, store: str, name: str) -> DataFrame | None:
+    """Current view of a part, merged over all batches."""
     df = read_part(spark, store, name)
-    if df is None:
-        return None
-    cols = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.struct("recebido_em", "batch_id")).alias("r")).select(key, "r.*")
+    return None if df is None else MERGED[name](df)
 
 
 def ingest_messages(spark: SparkSession, source: str, store: str, checkpoint: str) -> DataFrame:
     """Run the intake to the end of what has arrived and return one row per stored message."""
     q = start_ingest(spark, source, store, checkpoint)
     q.awaitTermination()
-    m = read_part(spark, store, "mensagens")
+    m = current(spark, store, "mensagens")
     return m.select("message_id", "ticket_id", "contact_id", "telefone", "tipo", "texto", "enviada_em", "is_attachment")
 
 

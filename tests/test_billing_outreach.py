@@ -22,7 +22,7 @@ def test_approval_clocks_minutes(spark):
     d = dt.datetime(2026, 3, 2)
     ev = spark.createDataFrame(
         [(1, "aberto", d.replace(hour=18, minute=58)), (1, "respondido", d.replace(hour=21, minute=12)),
-         (1, "fechado", d.replace(hour=21, minute=59)), (2, "aberto", d.replace(hour=10))],
+         (1, "fechado", d.replace(hour=21, minute=59)), (2, "aberto", d.replace(hour=10)), (2, "respondido", d.replace(hour=9))],
         "pedido_id int, etapa string, ts timestamp",
     )
     out = {r.pedido_id: (r.min_ate_resposta, r.min_ate_fechamento) for r in billing.approval_clocks(ev, d.replace(hour=11)).collect()}

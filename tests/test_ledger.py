@@ -57,8 +57,9 @@ def test_ledger_matches_brute_force_replay(spark, sf_dir):
 
 
 def test_pending_eye_other_eye(spark):
-    ag = spark.createDataFrame([(1, 10, " od", dt.datetime(2026, 1, 1))], "id bigint, solicitacao_id bigint, lateralidade string, criado_em timestamp")
-    sol = spark.createDataFrame([(10, "AO", 5, None)], "id bigint, lateralidade string, autorizacao_item_id bigint, quantidade_autorizada int")
+    ag = spark.createDataFrame([(1, 10, " od", dt.datetime(2026, 1, 1), 5), (2, 11, "OD", dt.datetime(2026, 1, 1), None)],
+                               "id bigint, solicitacao_id bigint, lateralidade string, criado_em timestamp, autorizacao_item_id bigint")
+    sol = spark.createDataFrame([(10, "AO", 5, None), (11, "AO", 5, None)], "id bigint, lateralidade string, autorizacao_item_id bigint, quantidade_autorizada int")
     aut = spark.createDataFrame(
         [(1, [(5, 1, 0)])], "id bigint, itens array<struct<id:bigint,quantidade_autorizada:int,quantidade_utilizada:int>>"
     ).withColumn("paciente_id", F.lit(1).cast("bigint")).withColumn("status", F.lit("ativa")).withColumn("validade", F.lit(None).cast("date"))

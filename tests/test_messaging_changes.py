@@ -16,7 +16,7 @@ def test_resolve_contacts_by_id_then_phone_else_new(spark):
     # Made-up contacts and messages for the test.
     contatos = spark.createDataFrame(
         [(1, "5511900000001", "Ana", "p1", _t(0)), (2, "5522900000002", None, None, _t(0)), (3, None, "Caio", "p3", _t(0))],
-        "id bigint, telefone string, nome string, digisac_contact_id string, ultimo_contato timestamp",
+        "id bigint, telefone string, nome string, provider_contact_id string, ultimo_contato timestamp",
     )
     links = spark.createDataFrame([(1, 10), (2, 20), (2, 21)], "contato_id bigint, paciente_id bigint")
     incoming = spark.createDataFrame(
@@ -40,9 +40,9 @@ def test_resolve_contacts_by_id_then_phone_else_new(spark):
     assert r["id:p4"].encontrado_por == "novo" and r["id:p4"].contato_id == r["tel:5544900000004"].contato_id
     c = {x.id: x for x in out["contatos"].collect()}
     assert len(c) == 4
-    assert c[2].digisac_contact_id == "p2" and c[3].telefone == "5533900000003" and c[1].ultimo_contato == _t(6)
+    assert c[2].provider_contact_id == "p2" and c[3].telefone == "5533900000003" and c[1].ultimo_contato == _t(6)
     new = c[r["id:p4"].contato_id]
-    assert (new.telefone, new.nome, new.digisac_contact_id) == ("5544900000004", "Davi", "p4")
+    assert (new.telefone, new.nome, new.provider_contact_id) == ("5544900000004", "Davi", "p4")
     conv = {x.id: x.contato_id for x in out["conversas"].collect()}
     assert conv == {"t1": 1, "t2": 2, "t3": 3, "t4": new.id, "t5": new.id}
 
@@ -120,7 +120,7 @@ def test_resolve_contacts_one_sender_row_per_key_under_repeats(spark):
         F.lit("5500000000000").alias("telefone"), F.lit("Central").alias("nome"),
         (F.lit(T0) + F.make_interval(mins=F.col("id").cast("int"))).alias("recebido_em"),
     )
-    empty = spark.createDataFrame([], "id bigint, telefone string, nome string, digisac_contact_id string, ultimo_contato timestamp")
+    empty = spark.createDataFrame([], "id bigint, telefone string, nome string, provider_contact_id string, ultimo_contato timestamp")
     out = messaging.resolve_contacts(incoming, empty, spark.createDataFrame([], "contato_id bigint, paciente_id bigint"))
     assert out["resolvidos"].count() == 1
     assert out["conversas"].count() == 7

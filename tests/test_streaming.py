@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -12,6 +13,8 @@ def test_ingest_matches_batch(spark, request, folder):
     base = request.getfixturevalue(folder)
     assert_same(im.run_ingest_messages(spark, base), duck(base), im.INGEST_MESSAGES_SQL)
 
+from clinicflow.sources.schemas import struct_type
+
 
 def _split_feed(src: str, dest: str, parts: int) -> list[str]:
     """Cut the feed into arrival-ordered files, as it would land in a drop folder."""
@@ -39,8 +42,32 @@ def test_restart_gives_same_rows_as_one_run(spark, odd_dir, tmp_path):
     for f in files[3:]:
         os.link(f, drop / os.path.basename(f))
     im.start_ingest(spark, str(drop), store, ckpt, max_files_per_trigger=2).awaitTermination()
-    restarted = spark.read.parquet(os.path.join(store, "mensagens")).drop("batch_id")
+    restarted = im.current(spark, store, "mensagens")
     cols = ["message_id", "ticket_id", "contact_id", "telefone", "tipo", "texto", "enviada_em", "is_attachment"]
     assert_same(restarted.select(*cols), duck(odd_dir), im.INGEST_MESSAGES_SQL)
-    contacts = im.current(spark, store, "contatos", "contact_id")
+    contacts = im.current(spark, store, "contatos")
     assert contacts.count() == contacts.select("contact_id").distinct().count()
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 3])
+def test_earliest_delivery_counts_in_any_order(spark, tmp_path, files_per_batch):
+    """Made-up deliveries, the late copy of a message first."""
+    schema = struct_type("webhook_mensagens")
+    at = lambda hour: dt.datetime(2026, 3, 1, hour)
+
+    def delivery(message, text, number, name, sent, received):
+        return ("message.created", "t1", ("c1", number, name), (message, "text", text, None, at(sent)), at(received))
+
+    for i, row in enumerate([
+        delivery("m1", "late copy", None, None, 2, 9),
+        delivery("m1", "first", "11 5555", "Ana", 2, 3),
+        delivery("m2", "next", None, None, 5, 10),
+    ]):
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+    store = str(tmp_path / "store")
+    im.start_ingest(spark, str(tmp_path / "in"), store, str(tmp_path / "ckpt"), files_per_batch).awaitTermination()
+    messages = {r.message_id: r.texto for r in im.current(spark, store, "mensagens").collect()}
+    assert messages == {"m1": "first", "m2": "next"}
+    contact = im.current(spark, store, "contatos").first()
+    assert (contact.telefone, contact.nome) == ("115555", "Ana")
+    assert im.current(spark, store, "conversas").first().iniciada_em == at(2)
