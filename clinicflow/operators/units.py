@@ -1,12 +1,9 @@
 """Ordered replay of authorization units per item: uses take a unit while fewer are used than authorized,
 returns give one back. Shared by the usage ledger and the appointment change triggers.
 
-Each item's events must be applied in order, so one item is folded by one task. Events are counted per item
-first (an aggregate combined map-side). Items with at most ``hot_events`` events are folded inside the JVM
-over one sorted array per item. Items above it are not collected: their events are shuffled by item,
-sorted, and folded by a streaming pass (``mapInPandas``) that keeps only the running count and the set of
-appointments holding a unit, which is bounded by the authorized units. No item's events are ever held in
-one array or one Python object, however many there are.
+Each item's events must be applied in order, so one item is folded by one task. Events are shuffled by item, sorted, and
+folded by a streaming pass that keeps only the running count and the set of appointments holding a unit. No item's events
+are ever held in one array or one Python object, however many there are.
 """
 
 from __future__ import annotations
@@ -17,36 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Items with more events than this are folded by the streaming pass instead of one array per item.
-HOT_ITEM_EVENTS = 100_000
-
 EVENT_COLUMNS = ["item_id", "k1", "k2", "op", "agendamento_id", "stored", "ts"]
-_EV = "struct<k1:bigint,k2:bigint,op:string,agendamento_id:bigint,stored:boolean,ts:timestamp>"
 OUT_SCHEMA = ("item_id bigint, limite int, k1 bigint, k2 bigint, op string, agendamento_id bigint, ts timestamp, "
               "aceito boolean, utilizadas int")
-_OUT = ("struct<k1:bigint,k2:bigint,op:string,agendamento_id:bigint,ts:timestamp,aceito:boolean,utilizadas:int>")
-
-
-def _fold_arrays(events: DataFrame, items: DataFrame) -> DataFrame:
-    per_item = events.groupBy("item_id").agg(
-        F.array_sort(F.collect_list(F.struct("k1", "k2", "op", "agendamento_id", "stored", "ts").cast(_EV))).alias("ev")
-    ).join(items, "item_id")
-    init = F.struct(F.col("inicio").cast("int").alias("used"), F.array().cast("array<bigint>").alias("acc"),
-                    F.array().cast(f"array<{_OUT}>").alias("out"))
-
-    def step(s, e):
-        is_use = e["op"] == "uso"
-        ok_use = is_use & (s["used"] < F.coalesce(F.col("limite"), F.lit(0)))
-        ok_back = ~is_use & (e["stored"] | F.array_contains(s["acc"], e["agendamento_id"]))
-        used = F.when(ok_use, s["used"] + 1).when(ok_back, F.greatest(s["used"] - 1, F.lit(0))).otherwise(s["used"])
-        acc = (F.when(ok_use, F.array_append(s["acc"], e["agendamento_id"]))
-               .when(ok_back, F.array_remove(s["acc"], e["agendamento_id"])).otherwise(s["acc"]))
-        row = F.struct(e["k1"].alias("k1"), e["k2"].alias("k2"), e["op"].alias("op"), e["agendamento_id"].alias("agendamento_id"),
-                       e["ts"].alias("ts"), (ok_use | ok_back).alias("aceito"), used.cast("int").alias("utilizadas"))
-        return F.struct(used.cast("int").alias("used"), acc.alias("acc"), F.array_append(s["out"], row).alias("out"))
-
-    folded = per_item.select("item_id", F.col("limite").cast("int").alias("limite"), F.aggregate("ev", init, step)["out"].alias("out"))
-    return folded.select("item_id", "limite", F.explode("out").alias("r")).select("item_id", "limite", "r.*")
 
 
 def _fold_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,24 +46,13 @@ def _fold_stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         })
 
 
-def _fold_sorted(events: DataFrame, items: DataFrame) -> DataFrame:
-    j = events.join(items, "item_id").select(*EVENT_COLUMNS, F.col("limite").cast("int").alias("limite"), F.col("inicio").cast("int").alias("inicio"))
-    ordered = j.repartition("item_id").sortWithinPartitions("item_id", "k1", "k2", "op", "agendamento_id")
-    return ordered.mapInPandas(_fold_stream, OUT_SCHEMA)
-
-
-def replay_units(events: DataFrame, items: DataFrame, hot_events: int = HOT_ITEM_EVENTS) -> DataFrame:
+def replay_units(events: DataFrame, items: DataFrame) -> DataFrame:
     """Replay unit events (``EVENT_COLUMNS``: item, order keys ``k1`` then ``k2``, ``op`` in uso/devolucao,
     appointment, ``stored`` — a return allowed without a use in the replay — and a passed-through ``ts``)
     against ``items`` (``item_id``, ``limite``, ``inicio`` — units used before the first event). A use is
     accepted while fewer than ``limite`` units are used (none when it is NULL); a return takes one back, never below zero, when
     it is ``stored`` or the appointment holds a unit from an accepted use. One row per event of a known
-    item with its outcome and the units used after it. Whether any item is hot is learned first with one
-    aggregate over the events; when none is, the events are folded by arrays alone, without the split."""
-    counts = events.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > hot_events).select("item_id")
-    if hot.isEmpty():
-        return _fold_arrays(events, items)
-    light_events = events.join(hot, "item_id", "left_anti")
-    hot_events_df = events.join(hot, "item_id", "left_semi")
-    return _fold_arrays(light_events, items).unionByName(_fold_sorted(hot_events_df, items))
+    item with its outcome and the units used after it."""
+    j = events.join(items, "item_id").select(*EVENT_COLUMNS, F.col("limite").cast("int").alias("limite"), F.col("inicio").cast("int").alias("inicio"))
+    ordered = j.repartition("item_id").sortWithinPartitions("item_id", "k1", "k2", "op", "agendamento_id")
+    return ordered.mapInPandas(_fold_stream, OUT_SCHEMA)

@@ -45,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     calls agree; ``spark.checkpoint.dir`` itself cannot be changed once the session runs."""
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.conf.get(LOCAL_SHARED_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="clinicflow-")
         spark.conf.set(LOCAL_SHARED_CONF, path)
     spark.sparkContext.setCheckpointDir(path)

@@ -67,26 +67,7 @@ def test_pending_eye_other_eye(spark):
     assert [(r.solicitacao_id, r.olhos_pendentes, r.status, r.quantidade_autorizada) for r in out] == [(10, "OE", "entregue", 1)]
 
 
-def test_hot_items_fold_like_the_rest(spark, sf_dir):
-    from clinicflow.operators.ledger import ledger_events
-    from clinicflow.operators.units import replay_units
-    from clinicflow.sources.tables import Tables
-    from pyspark.sql import functions as F
-
-    t = Tables(spark, sf_dir)
-    ev = ledger_events(t.agendamentos).select(
-        "item_id", F.unix_micros("ts").alias("k1"), F.col("seq").cast("bigint").alias("k2"), "op",
-        F.col("agendamento_id").cast("bigint").alias("agendamento_id"),
-        # every third return counts as held before the replay, so both kinds of return are exercised
-        ((F.col("op") == "devolucao") & (F.col("agendamento_id") % 3 == 0)).alias("stored"), "ts")
-    items = ev.select("item_id").distinct().select("item_id", F.lit(1).alias("limite"), (F.col("item_id") % 2).cast("int").alias("inicio"))
-    arrays = replay_units(ev, items, hot_events=10**9).collect()
-    streamed = replay_units(ev, items, hot_events=0).collect()
-    assert len(arrays) > 0
-    assert sorted(map(tuple, arrays)) == sorted(map(tuple, streamed))
-
-
-def test_unknown_item_use_is_rejected_on_both_paths(spark):
+def test_unknown_item_use_is_rejected(spark):
     import datetime as dt
 
     from clinicflow.operators.units import replay_units
@@ -97,6 +78,5 @@ def test_unknown_item_use_is_rejected_on_both_paths(spark):
          (7, 4, 1, "uso", 11, False, ts), (8, 1, 1, "uso", 12, False, ts)],
         "item_id bigint, k1 bigint, k2 bigint, op string, agendamento_id bigint, stored boolean, ts timestamp")
     items = spark.createDataFrame([(7, 1, 0), (8, None, 0)], "item_id bigint, limite int, inicio int")
-    for hot in (10**9, 0):
-        got = sorted((r.item_id, r.k1, r.aceito, r.utilizadas) for r in replay_units(ev, items, hot).collect())
-        assert got == [(7, 1, True, 1), (7, 2, False, 1), (7, 3, True, 0), (7, 4, True, 1), (8, 1, False, 0)], hot
+    got = sorted((r.item_id, r.k1, r.aceito, r.utilizadas) for r in replay_units(ev, items).collect())
+    assert got == [(7, 1, True, 1), (7, 2, False, 1), (7, 3, True, 0), (7, 4, True, 1), (8, 1, False, 0)]
