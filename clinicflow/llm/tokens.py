@@ -12,6 +12,7 @@ from functools import cache
 from tokenizers import Tokenizer
 
 REMEMBERED = 1 << 20
+AT_ONCE = 1 << 20  # bytes of text split into chunks at a time
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -39,6 +40,15 @@ class ChunkEncoder:
             self.known[c] = self.known[c[:-1]] + self.known[c[-1:]]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
+        encoded, begin, size = [], 0, 0
+        for i, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= AT_ONCE or i == len(texts):
+                encoded += self._encode(texts[begin:i])
+                begin, size = i, 0
+        return encoded
+
+    def _encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.lower().split() for t in texts]
         new = set().union(*split).difference(self.known)
         if new:
