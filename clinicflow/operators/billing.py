@@ -45,7 +45,7 @@ def payout_lines(agendamentos: DataFrame, agendas: DataFrame, base_amounts: Data
 
 def monthly_payout(lines: DataFrame) -> DataFrame:
     """Payout per doctor and month: attended appointments, amounts by rule, the total rounded once, and how
-    many percentage lines still lack a base amount."""
+    many percentage lines have no amount, for want of a base or of a percentage in the contract."""
     g = lines.groupBy("medico_id", F.trunc("data", "month").alias("mes")).agg(
         F.count(F.lit(1)).alias("atendimentos"),
         F.sum(F.when(is_("repasse_tipo", "fixo"), F.col("valor"))).alias("fixo"),
@@ -156,11 +156,6 @@ def export_sheets(df: DataFrame, path: str, by: list[str], order_by: list[str])
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("linhas"))
 
 
-def run_monthly_payout(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    return monthly_payout(payout_lines(t.agendamentos, t.agendas_logicas))
-
-
 def run_export_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exam lists, one sheet per day, and payout lines, one sheet per doctor and month."""
     t = Tables(spark, base_dir)

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clinicflow.functions.exprs import ATTENDED, attended
 from clinicflow.operators.attendance import freeze_payouts, register_visits
 from clinicflow.operators.authorizations import authorization_items
 from clinicflow.operators.booking import stamp_cancellation
@@ -21,7 +22,6 @@ from clinicflow.operators.units import replay_units
 from clinicflow.sources.tables import distinct_rows
 
 
-
 def usage_events(changes: DataFrame, agendamentos: DataFrame) -> DataFrame:
     """Unit events of a batch of changes (``seq``, ``id``, ``status``, and optionally
     ``autorizacao_item_id``): a change that sets an item other than the appointment's current one uses a
@@ -68,13 +68,34 @@ def authorization_use(events: DataFrame, autorizacoes: DataFrame, start: DataFra
                       "aceito", "utilizadas")
 
 
+def _apply_attendance(
+    changes: DataFrame, stamped: DataFrame, agendas: DataFrame, pacientes: DataFrame, as_of: dt.datetime
+) -> DataFrame:
+    """Payout freeze and visit registration of appointments that were attended at any change, also when a later
+    change of the same batch left that state. ``stamped`` has the rows after all changes and ``_chegada_antes``, the
+    arrival stored before them; a visit takes only an arrival known by the time it was attended."""
+    arrived = F.col("status").isin("compareceu", "em_atendimento")
+    marks = changes.groupBy("id").agg(
+        F.min(F.when(attended(), F.col("seq"))).alias("_atendido"), F.min(F.when(arrived, F.col("seq"))).alias("_chegou"))
+    too_late = F.col("_chegada_antes").isNull() & F.coalesce(F.col("_chegou") > F.col("_atendido"), F.lit(False))
+    rows = stamped.join(marks, "id").withColumns({
+        "_status": F.col("status"),
+        "_chegada": F.col("chegada_em"),
+        "status": F.when(F.col("_atendido").isNotNull(), F.lit(ATTENDED[0])).otherwise(F.col("status")),
+        "chegada_em": F.when(~too_late, F.col("chegada_em")),
+    })
+    _, frozen = freeze_payouts(rows, agendas, as_of)
+    _, visited = register_visits(frozen, pacientes, as_of)
+    return visited.withColumns({"status": F.col("_status"), "chegada_em": F.col("_chegada")})
+
+
 def apply_appointment_changes(
     changes: DataFrame, agendamentos: DataFrame, agendas: DataFrame, pacientes: DataFrame, as_of: dt.datetime,
     autorizacoes: DataFrame | None = None, start: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """Apply changes (``seq``, ``id``, ``status``, ``ts``, optionally ``autorizacao_item_id``) to the
     appointments: the status and write-once stamps of ``stamp_cancellation``, the item of the last accepted
-    use, then the payout freeze and the visit registration for rows that became attended. With
+    use, then the payout freeze and the visit registration for rows that were attended at any change. With
     ``autorizacoes`` the batch's unit events are replayed against the items (from ``start``'s used counts
     where given). Returns (changed rows with
     every column, new appointments table, usage ledger or None)."""
@@ -82,14 +103,15 @@ def apply_appointment_changes(
     ids = changes.select("id").distinct()
     touched = cur.join(ids, "id")
     stamped = stamp_cancellation(changes, touched)
-    upd = touched.drop("status", "cancelado_em", "cancelado_com_antecedencia_h", "chegada_em").join(stamped, "id").select(*agendamentos.columns)
+    before = touched.withColumn("_chegada_antes", F.col("chegada_em"))
+    columns = [*agendamentos.columns, "_chegada_antes"]
+    upd = before.drop("status", "cancelado_em", "cancelado_com_antecedencia_h", "chegada_em").join(stamped, "id").select(*columns)
     ledger = None
     if autorizacoes is not None:
         ledger = authorization_use(usage_events(changes, touched), autorizacoes, start)
         taken = ledger.where((F.col("op") == "uso") & F.col("aceito")).groupBy(F.col("agendamento_id").alias("id")).agg(
             F.max_by("item_id", "seq").alias("_item"))
-        upd = upd.join(taken, "id", "left").withColumn("autorizacao_item_id", F.coalesce("_item", "autorizacao_item_id")).select(*agendamentos.columns)
-    _, frozen = freeze_payouts(upd, agendas, as_of)
-    _, visited = register_visits(frozen, pacientes, as_of)
+        upd = upd.join(taken, "id", "left").withColumn("autorizacao_item_id", F.coalesce("_item", "autorizacao_item_id")).select(*columns)
+    visited = _apply_attendance(changes, upd, agendas, pacientes, as_of).select(*agendamentos.columns)
     table = cur.join(ids, "id", "left_anti").unionByName(visited)
     return visited, table, ledger

@@ -34,6 +34,8 @@ EXAM_FINISHED = ("realizado", "faltou")
 EXAM_STATES = ("agendado", "chamado", "em_execucao", "realizado", "faltou")
 # Latest start of a biometry exam, as minute of day (15:00).
 BIOMETRY_CUTOFF = 15 * 60
+# Minutes of room time for an exam whose duration the catalogue lacks.
+DEFAULT_EXAM_MINUTES = 15
 
 
 def _ts(t: dt.datetime):
@@ -199,19 +201,15 @@ def settle_holds(commands: DataFrame, holds: DataFrame, agendas: DataFrame, as_o
 
 def hold_replies(holds: DataFrame, contacts: DataFrame, messages: DataFrame) -> DataFrame:
     """Per active hold: no contact for the patient's phone, contact without a messaging id, replied (the
-    latest inbound text since the hold began, cut to 60 characters) or silent. Messages are reduced to the
-    latest one per contact and hold with an aggregate, never joined row by row to every hold."""
+    latest inbound text since the hold began, cut to 60 characters) or silent. A contact's latest message
+    decides for all its holds, so each hold meets one message row."""
     h = holds.where(is_("status", "ativa")).select(F.col("request_id").alias("id"), "telefone", "criado_em")
     c = contacts.select(F.col("telefone"), "contact_id")
     j = h.join(c, "telefone", "left")
-    m = messages.select("contact_id", F.col("enviada_em").alias("_t"), F.col("texto").alias("_txt"))
-    latest = (
-        j.where(F.col("contact_id").isNotNull()).select("id", "contact_id", "criado_em")
-        .join(m, "contact_id")
-        .where(F.col("_t") >= F.col("criado_em"))
-        .groupBy("id").agg(F.max_by("_txt", "_t").alias("_txt"), F.max("_t").alias("respondeu_em"))
-    )
-    out = j.join(latest, "id", "left")
+    latest = messages.groupBy("contact_id").agg(F.max_by("texto", "enviada_em").alias("_txt"), F.max("enviada_em").alias("_t"))
+    replied = F.col("_t") >= F.col("criado_em")
+    out = j.join(latest, "contact_id", "left").withColumns(
+        {"respondeu_em": F.when(replied, F.col("_t")), "_txt": F.when(replied, F.col("_txt"))})
     state = (
         F.when(F.col("telefone").isNull() | F.col("contact_id").isNull(), F.lit("sem_contato"))
         .when(F.col("respondeu_em").isNotNull(), F.lit("respondeu"))
@@ -263,13 +261,14 @@ def exam_preparation(exams: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def plan_exam_blocks(requests: DataFrame, catalogue: DataFrame, pacientes: DataFrame) -> DataFrame:
-    """Order each request's exams clinically (catalogue ``ordem``) and sum their durations into one block;
-    a dilation takes no room time; a patient who cannot climb stairs gets each exam's alternative device and
+    """Order each request's exams clinically (catalogue ``ordem``) and sum their durations into one block.
+    The wait for a pupil to dilate takes no room time, but the exam itself does; an exam without a known duration
+    takes ``DEFAULT_EXAM_MINUTES``. A patient who cannot climb stairs gets each exam's alternative device and
     room (``equipamento_alt``, ``sala_alt``) when there is one."""
     e = requests.select("id", "paciente_id", F.explode("exame_ids").alias("exame_id"))
     p = pacientes.select(F.col("id").alias("paciente_id"), is_("sobe_escada", False).alias("_no_stairs"))
     j = e.join(catalogue, "exame_id", "left").join(p, "paciente_id", "left")
-    dur = F.when(F.coalesce("dilata", F.lit(False)), F.lit(0)).otherwise(F.coalesce("duracao_min", F.lit(0)))
+    dur = F.coalesce("duracao_min", F.lit(DEFAULT_EXAM_MINUTES))
     room = F.when(F.coalesce("_no_stairs", F.lit(False)) & F.col("sala_alt").isNotNull(), F.col("sala_alt")).otherwise(F.col("sala_id"))
     device = F.when(F.coalesce("_no_stairs", F.lit(False)) & F.col("equipamento_alt").isNotNull(), F.col("equipamento_alt")).otherwise(F.col("equipamento_id"))
     g = j.groupBy("id", "paciente_id").agg(
@@ -280,24 +279,23 @@ def plan_exam_blocks(requests: DataFrame, catalogue: DataFrame, pacientes: DataF
 
 
 def exam_start_candidates(
-    rooms: DataFrame, booked: DataFrame, days: DataFrame, duration: int, biometry: bool = False, buffer: int = 0, lead: int = 15
+    rooms: DataFrame, booked: DataFrame, days: DataFrame, duration: int, buffer: int = 0, lead: int = 15
 ) -> DataFrame:
     """Feasible starts on a five-minute grid per exam room and day: the block [start, start + duration)
-    fits in the opening hours and overlaps no booked exam (widened by ``buffer``); a biometry may not start
-    after 15:00. ``days`` lists (sala_id, data) to plan. Arrival is ``lead`` minutes before the start.
+    fits in the opening hours and overlaps no booked exam (widened by ``buffer``). A biometry may not start
+    after 15:00: ``aceita_biometria`` tells which starts it may take. ``days`` lists (sala_id, data) to plan. Arrival is ``lead`` minutes before the start.
     Overlaps are found with an equi-join on (room, day) plus an interval test, so only one room-day's
     bookings meet each candidate."""
     r = rooms.select(F.col("id").alias("sala_id"), F.coalesce("hora_abre", F.lit(420)).alias("abre"), F.coalesce("hora_fecha", F.lit(1140)).alias("fecha"))
     grid = days.join(r, "sala_id").where(F.col("fecha") - F.col("abre") >= duration).select(
         "sala_id", "data", F.explode(F.sequence(F.ceil(F.col("abre") / 5) * 5, F.col("fecha") - duration, F.lit(5))).alias("inicio")
     )
-    if biometry:
-        grid = grid.where(F.col("inicio") <= BIOMETRY_CUTOFF)
     b = booked.where(F.col("ini").isNotNull()).select("sala_id", "data", (F.col("ini") - buffer).alias("b_ini"),
                                                       (F.coalesce("fim", F.col("ini") + 15) + buffer).alias("b_fim"))
     clash = grid.join(b, ["sala_id", "data"]).where((F.col("inicio") < F.col("b_fim")) & (F.col("inicio") + duration > F.col("b_ini"))).select("sala_id", "data", "inicio").distinct()
     free = grid.join(clash, ["sala_id", "data", "inicio"], "left_anti")
-    return free.select("sala_id", "data", F.col("inicio").cast("int"), (F.col("inicio") + duration).cast("int").alias("fim"), (F.col("inicio") - lead).cast("int").alias("chegada"))
+    return free.select("sala_id", "data", F.col("inicio").cast("int"), (F.col("inicio") + duration).cast("int").alias("fim"), (F.col("inicio") - lead).cast("int").alias("chegada"),
+                       (F.col("inicio") <= BIOMETRY_CUTOFF).alias("aceita_biometria"))
 
 
 def run_waitlist_rank(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@ import datetime as dt
 from decimal import Decimal
 
 from clinicflow.operators import billing, outreach
+from clinicflow.sources.schemas import struct_type
+from clinicflow.sources.tables import Tables
 
 
 def test_net_revenue_rounds_once(spark):
@@ -37,17 +39,56 @@ def test_reconcile_payments_balance(spark):
     assert (r.saldo, r.pago_a_menor, r.sem_data, r.sem_grau_lio) == (Decimal("2600.00"), True, True, True)
 
 
-def test_monthly_payout_and_sheets_run(spark, sf_dir):
-    out = billing.run_monthly_payout(spark, sf_dir)
-    assert out.count() > 0
-    assert out.where("atendimentos <= 0").count() == 0
+def test_monthly_payout_adds_each_rule_and_rounds_once(spark):
+    d = dt.date(2026, 3, 2)
+    lines = spark.createDataFrame(
+        [(1, d, "percentual", Decimal("10.004")), (1, d, "percentual", Decimal("0.004")), (1, d, "percentual", None), (1, d, "fixo", Decimal("5"))],
+        "medico_id int, data date, repasse_tipo string, valor decimal(18,6)")
+    r = billing.monthly_payout(lines).collect()[0]
+    assert (r.atendimentos, r.percentual, r.fixo, r.total, r.sem_base) == (4, Decimal("10.01"), Decimal("5.00"), Decimal("15.01"), 1)
+
+
+def test_percentage_of_a_supplied_base(spark, sf_dir):
+    t = Tables(spark, sf_dir)
+    base = t.agendamentos.selectExpr("id as agendamento_id", "cast(200 as decimal(12,2)) as valor_base").distinct()
+    pct = billing.payout_lines(t.agendamentos, t.agendas_logicas, base).where("repasse_tipo = 'percentual' and repasse_percentual is not null")
+    assert pct.count() > 0
+    assert pct.where("valor is null or valor <> repasse_percentual * 2").count() == 0
+
+
+def test_sheets_run(spark, sf_dir):
     sheets = billing.run_export_sheets(spark, sf_dir)
     assert sheets.where("linhas <= 0").count() == 0
 
 
 def test_outreach_runs(spark, sf_dir):
-    s = outreach.run_patient_summary(spark, sf_dir)
+    t = Tables(spark, sf_dir)
+    someone = t.pacientes.selectExpr("min(id)").first()[0]
+    late, soon = dt.datetime(2026, 8, 21), dt.datetime(2026, 8, 20)
+    holds = spark.createDataFrame([(someone, "ativa", late), (someone, "ativa", soon), (someone, "liberada", soon)],
+                                  "paciente_id bigint, status string, expira_em timestamp")
+    s = outreach.patient_summary(t.pacientes, t.solicitacoes, t.autorizacoes, t.agendamentos, holds, soon.date())
     assert s.count() == s.select("paciente_id").distinct().count()
+    assert [(r.paciente_id, r.pre_reservas, r.pre_reserva_expira_em) for r in s.where("pre_reservas > 0").collect()] == [(someone, 2, soon)]
     o = outreach.run_notification_outbox(spark, sf_dir)
     assert {r.evento for r in o.select("evento").distinct().collect()} <= {
         "agendado", "vespera", "agenda_liberada", "requisicao_vencendo", "falta", "pos_op"}
+
+
+def test_release_tells_the_waitlist_and_the_call_centre(spark):
+    now = dt.datetime(2026, 3, 2, 12)
+
+    def table(name, *rows):
+        return spark.createDataFrame([{**dict.fromkeys(struct_type(name).names), **r} for r in rows], struct_type(name))
+
+    hour_ago = now - dt.timedelta(hours=1)
+    blocks = table("reservas", *[{"id": i, "estado": "liberado", "liberado_em": hour_ago, "agenda_logica_id": 7, "data": dt.date(2026, 3, d)}
+                                 for i, d in ((1, 9), (2, 5))])
+    waitlist = spark.createDataFrame([(7, 30), (7, 30), (7, 31), (8, 32), (7, None)], "agenda_logica_id bigint, paciente_id bigint")
+    rest = [table("solicitacoes"), table("pacientes", {"id": 30, "telefone": "11987654321"}), waitlist, now]
+    out = outreach.notification_outbox(table("agendamentos"), blocks, *rest)
+    got = {(r.canal, r.paciente_id, r.referencia_id) for r in out.collect()}
+    assert got == {("call_center", None, 1), ("call_center", None, 2), ("whatsapp", 30, 2), ("whatsapp", 31, 2)}
+    sent = out.where("referencia_id = 2 and paciente_id is distinct from 31")
+    again = outreach.notification_outbox(table("agendamentos"), blocks, *rest, sent=sent)
+    assert {(r.canal, r.paciente_id, r.referencia_id) for r in again.collect()} == {("call_center", None, 1), ("whatsapp", 31, 2)}

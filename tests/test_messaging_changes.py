@@ -3,7 +3,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clinicflow.operators import messaging
-from clinicflow.operators.changes import authorization_use, usage_events
+from clinicflow.operators.changes import apply_appointment_changes, authorization_use, usage_events
+from clinicflow.sources.schemas import struct_type
 
 T0 = dt.datetime(2026, 3, 2, 9, 0)
 
@@ -143,3 +144,22 @@ def test_assign_tax_ids(spark):
     p = {r.id: (r.cpf, r.status_cadastro) for r in out["pacientes"].collect()}
     assert p == {1: ("11111111111", "completo"), 2: ("33333333333", "completo"), 3: (None, None),
                  4: ("22222222222", "completo"), 5: ("55555555555", "completo")}
+
+
+def test_attended_then_cancelled_is_the_same_in_one_batch_or_two(spark):
+    def table(name, **row):
+        return spark.createDataFrame([{**dict.fromkeys(struct_type(name).names), **row}], struct_type(name))
+
+    day = dt.datetime(2026, 3, 2, 12)
+    stored = table("agendamentos", id=1, paciente_id=5, data=day.date(), hora=600, status="agendado", visita_registrada=False)
+    agendas, patients = table("agendas_logicas", id=9), table("pacientes", id=5, categoria_id="3")
+    for first, second in (("compareceu", "cancelado"), ("realizado", "em_atendimento")):
+        log = spark.createDataFrame([(1, 1, first, day), (2, 1, second, day + dt.timedelta(hours=1))],
+                                    "seq bigint, id bigint, status string, ts timestamp")
+        as_of = day + dt.timedelta(days=1)
+        _, whole, _ = apply_appointment_changes(log, stored, agendas, patients, as_of)
+        _, half, _ = apply_appointment_changes(log.where("seq = 1"), stored, agendas, patients, as_of)
+        _, split, _ = apply_appointment_changes(log.where("seq = 2"), half, agendas, patients, as_of)
+        assert whole.collect() == split.collect()
+        row = whole.first()
+        assert (row.status, row.visita_registrada, row.categoria_id) == (second, True, "3")
