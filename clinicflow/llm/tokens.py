@@ -2,6 +2,7 @@
 
 Tokenizers whose pieces never span white space give a text the ids of its blank-separated chunks, one after the
 other. Each worker therefore encodes a chunk once and remembers its ids; most chunks of a text are known by then.
+When its memory is full, a worker forgets the chunks that it has not met since the memory was last full.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from functools import cache
 
 from tokenizers import Tokenizer
 
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18  # chunks remembered since the memory was last full, and as many from before
 AT_ONCE = 1 << 20  # bytes of text split into chunks at a time
+ENCODED_AT_ONCE = 1 << 13  # new chunks given to the tokenizer at a time; its results are large
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -26,16 +28,17 @@ class ChunkEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
     def _learn(self, chunks: set[bytes]) -> None:
-        if len(self.known) + len(chunks) > REMEMBERED:
-            self.known = {}
         # A final comma or full stop after a letter or digit is a piece of its own.
         ended = {c for c in chunks if c[-1:] in b".," and c[-2:-1].isalnum()}
         new = [c for c in (chunks - ended) | {c[:-1] for c in ended} | {b".", b","} if c not in self.known]
-        encoded = self.tokenizer.encode_batch_fast([c.decode(errors="replace") for c in new], add_special_tokens=False)
-        for chunk, found in zip(new, encoded, strict=True):
-            self.known[chunk] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+        for begin in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[begin : begin + ENCODED_AT_ONCE]
+            encoded = self.tokenizer.encode_batch_fast([c.decode(errors="replace") for c in part], add_special_tokens=False)
+            for chunk, found in zip(part, encoded, strict=True):
+                self.known[chunk] = b"".join(i.to_bytes(4, "little") for i in found.ids)
         for c in ended:
             self.known[c] = self.known[c[:-1]] + self.known[c[-1:]]
 
@@ -51,9 +54,13 @@ class ChunkEncoder:
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         split = [t.lower().split() for t in texts]
         new = set().union(*split).difference(self.known)
+        if new and len(self.known) + len(new) > REMEMBERED:
+            self.known, self.before = {}, self.known
+            new = set().union(*split)
+        if again := new.intersection(self.before):
+            self.known.update((c, self.before[c]) for c in again)
+            new -= again
         if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                new = set().union(*split)
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
 
