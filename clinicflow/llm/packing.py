@@ -22,6 +22,13 @@ CAPACITY = 4096
 OPEN_SEQUENCES = 1024
 BYTES_PER_PACKER = 64 << 20
 END_ID = 1
+ROWS_AT_ONCE = 1000  # a batch of long texts would fill a worker's memory
+
+
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for begin in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(begin, ROWS_AT_ONCE)
 
 
 class BestFit:
@@ -67,7 +74,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
         end = END_ID.to_bytes(4, "little")
-        for batch in batches:
+        for batch in _small(batches):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist()), strict=True):
                 ids += end
@@ -97,7 +104,7 @@ def pack(
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fit, first = BestFit(capacity, open_sequences), TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in _small(batches):
             placed = np.array([fit.place(n) for n in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(placed[:, 0] + first), pa.array(placed[:, 1])],
