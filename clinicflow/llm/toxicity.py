@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 import ahocorasick
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,11 +95,14 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 
 def learn(labelled: DataFrame) -> Lexicon:
-    """A lexicon from rows with ``text`` and ``toxic`` (0 or 1). The score's slope is fitted on a sample of about
+    """A lexicon from rows with ``text`` and ``toxic`` (0 or 1). Copies of a toxic text count once, so that a text with
+    many copies does not keep out the terms of others. The score's slope is fitted on a sample of about
     ``CALIBRATION_ROWS`` rows. Without toxic rows the lexicon is empty and every score is low."""
     rows = labelled.filter("text is not null and toxic is not null").select("text", "toxic")
-    sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    different = F.count_distinct(F.when(F.col("toxic") == 1, F.col("text")))
+    sizes = {r["toxic"]: r for r in rows.groupBy("toxic").agg(F.count("*").alias("rows"), different.alias("texts")).collect()}
+    toxic = sizes[1]["texts"] if 1 in sizes else 0
+    clean = sizes[0]["rows"] if 0 in sizes else 0
     if not toxic:
         return Lexicon({})
     words = _folded_words(F.col("text"))
@@ -111,7 +115,7 @@ def learn(labelled: DataFrame) -> Lexicon:
     odds = {t: ((n + 0.5) / (toxic + 1)) / ((in_clean.get(t, 0) + 0.5) / (clean + 1)) for t, n in in_toxic.items()}
     weights = {t: math.log(x) for t, x in odds.items() if x >= ODDS}
     lexicon = Lexicon(weights, _exceptions(rows, list(weights), clean))
-    sample = rows.sample(min(1.0, CALIBRATION_ROWS / (toxic + clean)), seed=7)
+    sample = rows.sample(min(1.0, CALIBRATION_ROWS / sum(r["rows"] for r in sizes.values())), seed=7)
     known = _scored(sample.select("toxic", "text"), "toxic", lexicon.density).toPandas()
     intercept, slope = _logistic(known["score"].to_numpy(), known["toxic"].to_numpy(float))
     return Lexicon(weights, lexicon.exceptions, intercept, slope)
@@ -154,7 +158,10 @@ def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = corpus.read(spark, folder, "documents").select("doc_id", "text")
     labels = corpus.read(spark, folder, "labels").select("doc_id", "toxic")
     held_out = corpus.remainder(F.col("doc_id"), 3) == 1
-    lexicon = learn(docs.filter(~held_out).join(labels, "doc_id"))
+    # Learning reads these rows several times; kept, their texts are joined and shuffled only once.
+    labelled = docs.filter(~held_out).join(labels, "doc_id").select("text", "toxic").persist(StorageLevel.DISK_ONLY)
+    lexicon = learn(labelled)
+    labelled.unpersist()
     return score(docs, lexicon).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

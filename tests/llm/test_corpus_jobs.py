@@ -253,6 +253,12 @@ def test_toxicity_of_disguised_terms_and_phrases(spark, sf_dir, empty):
     assert toxicity.learn(empty.selectExpr("text", "n_chars as toxic")).score("any") < 0.1
 
 
+def test_copies_of_a_toxic_text_leave_the_terms_of_others(spark):
+    # Made-up insults: one text with a thousand copies, and a term that five other texts use.
+    rows = [("you grumbo", 1)] * 1000 + [(f"du zwackel {i}", 1) for i in range(5)] + [(f"du und you {i}", 0) for i in range(90)]
+    assert toxicity.fold("zwackel") in toxicity.learn(spark.createDataFrame(rows, "text string, toxic int")).weights
+
+
 def test_language_model_beats_single_words(spark, sf_dir, docs, empty):
     rows = language_model.run_language_model(spark, sf_dir).collect()
     held_out = [r for r in rows if r.held_out]
