@@ -201,14 +201,14 @@ def settle_holds(commands: DataFrame, holds: DataFrame, agendas: DataFrame, as_o
 
 def hold_replies(holds: DataFrame, contacts: DataFrame, messages: DataFrame) -> DataFrame:
     """Per active hold: no contact for the patient's phone, contact without a messaging id, replied (the
-    latest inbound text since the hold began, cut to 60 characters) or silent. A contact's latest message
-    decides for all its holds, so each hold meets one message row."""
+    latest inbound text since the hold began, cut to 60 characters) or silent. The latest message of all
+    contacts with a phone decides for all its holds, so each hold meets one row."""
     h = holds.where(is_("status", "ativa")).select(F.col("request_id").alias("id"), "telefone", "criado_em")
-    c = contacts.select(F.col("telefone"), "contact_id")
-    j = h.join(c, "telefone", "left")
     latest = messages.groupBy("contact_id").agg(F.max_by("texto", "enviada_em").alias("_txt"), F.max("enviada_em").alias("_t"))
+    c = contacts.select("telefone", "contact_id").join(latest, "contact_id", "left")
+    c = c.groupBy("telefone").agg(F.max(F.struct("_t", "contact_id", "_txt")).alias("_c")).select("telefone", "_c.*")
     replied = F.col("_t") >= F.col("criado_em")
-    out = j.join(latest, "contact_id", "left").withColumns(
+    out = h.join(c, "telefone", "left").withColumns(
         {"respondeu_em": F.when(replied, F.col("_t")), "_txt": F.when(replied, F.col("_txt"))})
     state = (
         F.when(F.col("telefone").isNull() | F.col("contact_id").isNull(), F.lit("sem_contato"))

@@ -65,3 +65,12 @@ def test_a_reply_counts_from_the_start_of_the_hold(spark):
                                   "contact_id string, enviada_em timestamp, texto string")
     got = {r.id: (r.situacao, r.ultima_mensagem) for r in queues.hold_replies(holds, contacts, texts).collect()}
     assert got == {1: ("respondeu", "yes" * 20), 2: ("sem_resposta", None), 3: ("sem_resposta", None), 4: ("sem_contato", None)}
+
+
+def test_any_contact_of_a_phone_may_reply(spark):
+    h = dt.datetime(2026, 3, 2, 10)
+    holds = spark.createDataFrame([(1, "a", h, "ativa")], "request_id int, telefone string, criado_em timestamp, status string")
+    contacts = spark.createDataFrame([("a", "c1"), ("a", "c2"), ("a", "c3"), ("a", None)], "telefone string, contact_id string")
+    texts = spark.createDataFrame([("c1", h.replace(hour=9), "old"), ("c2", h.replace(hour=12), "yes")],
+                                  "contact_id string, enviada_em timestamp, texto string")
+    assert [tuple(r)[:3] for r in queues.hold_replies(holds, contacts, texts).collect()] == [(1, "c2", "respondeu")]
