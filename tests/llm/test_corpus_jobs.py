@@ -275,3 +275,11 @@ def test_language_model_beats_single_words(spark, sf_dir, docs, empty):
     got = [(r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in scored]
     assert sorted(map(repr, got)) == sorted(map(repr, want)) and all(r.score < 0 for r in scored)
     assert language_model.score(empty, empty["doc_id"] < 5).count() == 0
+
+
+def test_mixture_weights_are_learned_from_few_documents(spark):
+    # Each word tells the next one, so pairs must count for more than they do before anything is learned.
+    rows = [(i, " ".join(f"w{(i + k) % 50}" for k in range(60))) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scored = language_model.score(docs, docs["doc_id"] < 50).filter("doc_id >= 50").collect()
+    assert sum(r.score for r in scored) / sum(r.n_tokens for r in scored) > -0.1
