@@ -328,8 +328,15 @@ def remove_repeats(docs: DataFrame, size: int | None = None) -> DataFrame:
 
 
 def as_text(kept: Column) -> Column:
-    """Remaining bytes as text, without characters that a cut went through."""
-    return F.translate(F.make_valid_utf8(kept.cast("string")), "�", "")
+    """Remaining bytes as text, without characters that a cut went through. Replacement characters that the text had
+    before stay: they are written in another way while the new ones are taken out."""
+    text = kept.cast("string")
+    for plain, marked in (("\1", "\1a"), ("\ufffd", "\1b")):
+        text = F.replace(text, F.lit(plain), F.lit(marked))
+    text = F.translate(F.make_valid_utf8(text), "\ufffd", "")
+    for plain, marked in (("\ufffd", "\1b"), ("\1", "\1a")):
+        text = F.replace(text, F.lit(marked), F.lit(plain))
+    return text
 
 
 def run_remove_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,9 +27,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that one with a smaller id has; a document with nothing left goes."""
     cleaned = suffix_dedup.remove_repeats(docs)
-    text = F.when((F.col("n_removed") == 0) & (F.col("n_bytes") == 0), F.lit("")).otherwise(
-        suffix_dedup.as_text(F.col("kept"))
-    )
+    whole = F.col("kept").cast("string")
+    text = F.when(F.col("n_removed") == 0, whole).otherwise(suffix_dedup.as_text(F.col("kept")))
     columns = {c: F.col(f"row.`{c}`") for c in docs.columns if c not in ("doc_id", "text")}
     columns |= {"doc_id": F.col("doc_id"), "text": F.col("_text")}
     if "n_chars" in columns:

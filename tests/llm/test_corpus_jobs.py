@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from clinicflow.llm import (
     decontamination,
     language_id,
@@ -210,6 +211,15 @@ def test_repeated_bytes_go_from_later_documents_only(spark, docs, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_replacement_characters_of_a_text_stay(spark):
+    # Made-up damaged texts. The last one repeats the first one's passage from the second byte of an "é" on.
+    passage = "".join(chr(97 + i * i % 23) for i in range(60))
+    texts = ["caf\ufffd \1b \1", "", f"\u00e9{passage}", f"a\ufffd\1b\1a \u0129{passage}\ufffd"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = dict(corpus_pipeline.repeated_passages(spark, docs, "").collect())
+    assert found == dict(enumerate([*texts[:3], "a\ufffd\1b\1a \ufffd"]))
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark, empty):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
