@@ -14,36 +14,42 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinicflow.functions.exprs import ATTENDED, attended
+from clinicflow.functions.exprs import ATTENDED, attended, is_
 from clinicflow.operators.attendance import freeze_payouts, register_visits
 from clinicflow.operators.authorizations import authorization_items
 from clinicflow.operators.booking import stamp_cancellation
 from clinicflow.operators.units import replay_units
+from clinicflow.session import shared_dir
 from clinicflow.sources.tables import distinct_rows
 
 
-def usage_events(changes: DataFrame, agendamentos: DataFrame) -> DataFrame:
+def usage_events(changes: DataFrame, agendamentos: DataFrame, refused: DataFrame | None = None) -> DataFrame:
     """Unit events of a batch of changes (``seq``, ``id``, ``status``, and optionally
     ``autorizacao_item_id``): a change that sets an item other than the appointment's current one uses a
     unit of it; a change into 'cancelado' from another known status returns a unit of the appointment's
     item (``stored`` tells whether that item was already on the stored row). Within one change the use comes
-    first, as its trigger fires first."""
+    first, as its trigger fires first. Uses in ``refused`` (``id``, ``seq``) leave the appointment with the item it had."""
     cur = distinct_rows(agendamentos.select("id", "status", "autorizacao_item_id"), "agendamentos")
     item = F.col("autorizacao_item_id") if "autorizacao_item_id" in changes.columns else F.lit(None).cast("bigint")
     ch = changes.select("seq", "id", "status", item.alias("_item")).join(
         cur.select("id", F.col("status").alias("_stored"), F.col("autorizacao_item_id").alias("_stored_item")), "id")
+    taken = F.col("_item")
+    if refused is not None:
+        ch = ch.join(refused.select("id", "seq", F.lit(True).alias("_refused")), ["id", "seq"], "left")
+        taken = F.when(F.col("_refused").isNull(), F.col("_item"))
+    ch = ch.withColumn("_taken", taken)
     w = Window.partitionBy("id").orderBy("seq")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     ch = ch.withColumn("_old", F.coalesce(F.lag("status").over(w), F.col("_stored"))).withColumn(
-        "_prev_item", F.coalesce(F.last("_item", ignorenulls=True).over(before), F.col("_stored_item")))
-    new_item = F.coalesce("_item", "_prev_item")
-    stored = F.last("_item", ignorenulls=True).over(before).isNull()
+        "_prev_item", F.coalesce(F.last("_taken", ignorenulls=True).over(before), F.col("_stored_item")))
+    new_item = F.coalesce("_taken", "_prev_item")
+    stored = F.last("_taken", ignorenulls=True).over(before).isNull()
     ch = ch.withColumn("_stored_item_now", stored)
     use = ch.where(F.col("_item").isNotNull() & ~F.col("_item").eqNullSafe(F.col("_prev_item"))).select(
         F.col("_item").alias("item_id"), "seq", F.lit(1).alias("sub"), F.lit("uso").alias("op"), "id", F.lit(False).alias("stored"))
     back = ch.where((F.col("status") == "cancelado") & (F.col("_old") != "cancelado") & new_item.isNotNull()).select(
         new_item.alias("item_id"), "seq", F.lit(2).alias("sub"), F.lit("devolucao").alias("op"), "id",
-        (F.col("_item").isNull() & F.col("_stored_item_now")).alias("stored"))
+        (F.col("_taken").isNull() & F.col("_stored_item_now")).alias("stored"))
     return use.unionByName(back)
 
 
@@ -68,6 +74,43 @@ def authorization_use(events: DataFrame, autorizacoes: DataFrame, start: DataFra
                       "aceito", "utilizadas")
 
 
+def replay_uses(changes: DataFrame, agendamentos: DataFrame, autorizacoes: DataFrame, start: DataFrame | None = None) -> DataFrame:
+    """The usage ledger of a batch of changes (see :func:`authorization_use`), where appointments and items decide each
+    other: a refused use leaves the appointment with its former item, so a later cancellation returns that item's unit,
+    which may let another appointment in.
+
+    The replay is repeated with the uses refused so far until the same ones are refused again. Each round settles at
+    least the earliest outcome still open, and rounds are needed only while refused uses are followed by another use or
+    a cancellation of the same appointment."""
+    shared_dir(changes.sparkSession)
+    item = F.col("autorizacao_item_id").isNotNull() if "autorizacao_item_id" in changes.columns else F.lit(False)
+    later = changes.where(item | is_("status", "cancelado")).groupBy("id").agg(F.max("seq").alias("_last"))
+    refused, before = None, (0, None)
+    while True:
+        events = usage_events(changes, agendamentos, refused)
+        ledger = authorization_use(events, autorizacoes, start).checkpoint()
+        taken = ledger.where((F.col("op") == "uso") & F.col("aceito")).select(F.col("agendamento_id").alias("id"), "seq")
+        refused = events.where(F.col("op") == "uso").join(taken, ["id", "seq"], "left_anti")  # also of unknown items
+        refused = refused.join(later, "id").where("seq < _last").select("id", "seq").checkpoint()
+        found = tuple(refused.agg(F.count("*"), F.sum(F.xxhash64("id", "seq").cast("decimal(38,0)"))).first())
+        if found == before:
+            return ledger
+        before = found
+
+
+def eyes_left_pending(ledger: DataFrame, changed: DataFrame, solicitacoes: DataFrame) -> DataFrame:
+    """Requests for both eyes of which the accepted bookings of a batch leave one pending: each booking on an item of
+    fewer than two units leaves the eye that it does not treat, and the latest one counts. The request is then
+    'entregue' with the units that the insurer authorized."""
+    booked = ledger.where((F.col("op") == "uso") & F.col("aceito") & (F.col("limite") < 2))
+    eye = F.upper(F.trim("lateralidade"))
+    other = F.when(eye == "OD", F.lit("OE")).when(eye == "OE", F.lit("OD")).otherwise(F.lit("AO"))
+    left = F.struct(other.alias("olhos_pendentes"), F.lit("entregue").alias("status"), F.col("limite").alias("quantidade_autorizada"))
+    both = solicitacoes.where(F.upper(F.trim("lateralidade")) == "AO").select(F.col("id").alias("solicitacao_id"))
+    per_request = changed.join(booked.select(F.col("agendamento_id").alias("id"), "seq", "limite"), "id").groupBy("solicitacao_id")
+    return per_request.agg(F.max_by(left, "seq").alias("r")).join(both, "solicitacao_id").select("solicitacao_id", "r.*")
+
+
 def _apply_attendance(
     changes: DataFrame, stamped: DataFrame, agendas: DataFrame, pacientes: DataFrame, as_of: dt.datetime
 ) -> DataFrame:
@@ -108,7 +151,7 @@ def apply_appointment_changes(
     upd = before.drop("status", "cancelado_em", "cancelado_com_antecedencia_h", "chegada_em").join(stamped, "id").select(*columns)
     ledger = None
     if autorizacoes is not None:
-        ledger = authorization_use(usage_events(changes, touched), autorizacoes, start)
+        ledger = replay_uses(changes, touched, autorizacoes, start)
         taken = ledger.where((F.col("op") == "uso") & F.col("aceito")).groupBy(F.col("agendamento_id").alias("id")).agg(
             F.max_by("item_id", "seq").alias("_item"))
         upd = upd.join(taken, "id", "left").withColumn("autorizacao_item_id", F.coalesce("_item", "autorizacao_item_id")).select(*columns)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from clinicflow.operators.changes import apply_appointment_changes
+from clinicflow.operators.changes import apply_appointment_changes, eyes_left_pending
 
 CHANGE_SCHEMA = "seq bigint, id bigint, status string, ts timestamp, autorizacao_item_id bigint"
 
@@ -72,13 +72,21 @@ def item_usage(spark: SparkSession, store: str, before_batch: int | None = None)
     return led.groupBy("item_id").agg(F.max_by("utilizadas", F.struct("batch_id", "seq", "sub")).alias("utilizadas"))
 
 
+def pending_eyes(spark: SparkSession, store: str) -> DataFrame:
+    """Requests that a booking left with an eye pending, as the latest batch that touched them says."""
+    eyes = spark.read.parquet(os.path.join(store, "eyes"))
+    state = F.struct("olhos_pendentes", "status", "quantidade_autorizada")
+    return eyes.groupBy("solicitacao_id").agg(F.max_by(state, "batch_id").alias("r")).select("solicitacao_id", "r.*")
+
+
 def stream_appointment_changes(
     spark: SparkSession, changes_dir: str, base: DataFrame, agendas: DataFrame, pacientes: DataFrame,
     store: str, checkpoint: str, as_of: dt.datetime, autorizacoes: DataFrame | None = None,
-    max_files_per_trigger: int | None = None, base_upto: int | None = None,
+    solicitacoes: DataFrame | None = None, max_files_per_trigger: int | None = None, base_upto: int | None = None,
 ):
     """Start the query (available-now trigger); ``base`` is the appointments table before any change, or a
-    base from ``compact`` holding the batches up to ``base_upto``."""
+    base from ``compact`` holding the batches up to ``base_upto``. With ``solicitacoes``, requests that
+    a booking leaves with an eye pending are written too (see ``pending_eyes``)."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several branches and two writes: keep it, the rows it touches and its ledger once.
         batch = batch.persist()
@@ -95,6 +103,9 @@ def stream_appointment_changes(
             ledger = ledger.persist()
             ledger.write.mode("overwrite").parquet(os.path.join(store, "ledger", f"batch_id={batch_id}"))
         changed.write.mode("overwrite").parquet(os.path.join(store, "versions", f"batch_id={batch_id}"))
+        if ledger is not None and solicitacoes is not None:
+            eyes = eyes_left_pending(ledger, changed, solicitacoes)
+            eyes.write.mode("overwrite").parquet(os.path.join(store, "eyes", f"batch_id={batch_id}"))
         for df in (ledger, touched, batch):
             if df is not None:
                 df.unpersist()

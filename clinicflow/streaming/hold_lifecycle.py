@@ -1,160 +1,118 @@
-"""Streaming hold lifecycle per slot: claimed, extended, expiring, overdue, settled.
+"""Streaming lifecycle of slot holds: claimed, extended, expiring, overdue, settled.
 
-Hold events (slot, time, action, patient) are folded per slot over the slot's current hold (holder,
-expiry): a claim on a slot whose hold is still open — overdue included — is refused, since an overdue hold
-keeps blocking until it is settled. Each event yields one row with the slot's state after it. Slots are
-independent keys, spread over tasks by the stream's shuffle.
-
-Two forms compute the same rows. ``stream_hold_states`` folds inside the JVM in each micro-batch and keeps
-the state as rows written per batch; it is the one to run at volume. ``hold_lifecycle`` keeps the state in
-Structured Streaming's state store with ``applyInPandasWithState``, paying one Python call per slot and
-micro-batch.
+A patient who asks for a slot by message holds it for a day. Events (slot, time, action, patient) arrive as a stream;
+each slot's open hold is kept in the state store, with timers for the moments when it is about to expire and when it
+does. So a hold that nobody touches still becomes expiring and then overdue, as soon as the stream's clock, the
+watermark, has passed those moments. An overdue hold keeps blocking the slot until somebody settles it.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import os
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
-
-EVENT_SCHEMA = "agenda_logica_id bigint, data date, hora int, ts timestamp, acao string, paciente_id bigint"
-OUTPUT_SCHEMA = ("agenda_logica_id bigint, data date, hora int, ts timestamp, acao string, paciente_id bigint, "
-                 "resultado string, titular bigint, expira_em timestamp, vencida boolean")
-OUTPUT_COLUMNS = [c.split()[0] for c in OUTPUT_SCHEMA.split(", ")]
-STATE_SCHEMA = "titular bigint, expira_em timestamp"
-HOLD_HOURS = 24
-HOLD = dt.timedelta(hours=HOLD_HOURS)
-
-
-def fold_slot(key, events: pd.DataFrame, holder, expiry) -> tuple[dict[str, list], object, object]:
-    """Apply one slot's events in time order to its current hold (open while ``expiry`` is set); returns the
-    output columns and the new hold. The loop runs over plain arrays, one pass per slot."""
-    order = np.lexsort((events["acao"].to_numpy(), events["ts"].to_numpy()))
-    ts_all = pd.to_datetime(events["ts"]).iloc[order].tolist()
-    acts = events["acao"].iloc[order].tolist()
-    pids = [None if pd.isna(p) else int(p) for p in events["paciente_id"].iloc[order].tolist()]
-    out: dict[str, list] = {c: [] for c in OUTPUT_COLUMNS}
-    for ts, acao, pid in zip(ts_all, acts, pids):
-        if acao == "reservar":
-            if expiry is None:
-                holder, expiry, res = pid, ts + HOLD, "reservada"
-            else:
-                res = "recusada"
-        elif acao == "prorrogar" and expiry is not None:
-            expiry, res = max(ts, expiry) + HOLD, "prorrogada"
-        elif acao in ("confirmar", "liberar") and expiry is not None:
-            holder, expiry, res = None, None, "confirmada" if acao == "confirmar" else "liberada"
-        else:
-            res = "ignorada"
-        for c, v in zip(OUTPUT_COLUMNS, (key[0], key[1], key[2], ts, acao, pid, res, holder, expiry,
-                                         bool(expiry is not None and ts > expiry))):
-            out[c].append(v)
-    return out, holder, expiry
-
-
-def _stateful(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    holder, expiry = (None, None)
-    if state.exists:
-        holder, expiry = state.get
-        expiry = pd.Timestamp(expiry) if expiry is not None else None
-    events = pd.concat(list(pdfs), ignore_index=True)
-    cols, holder, expiry = fold_slot(key, events, holder, expiry)
-    if expiry is None:
-        state.remove()
-    else:
-        state.update((holder, expiry.to_pydatetime()))
-    for c in ("agenda_logica_id", "hora", "paciente_id", "titular"):
-        cols[c] = pd.array(cols[c], dtype="Int64")
-    yield pd.DataFrame(cols)
-
-
-def hold_lifecycle(events: DataFrame) -> DataFrame:
-    """Stateful per-slot transformation of a streaming DataFrame of hold events."""
-    return events.groupBy("agenda_logica_id", "data", "hora").applyInPandasWithState(
-        _stateful, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-# ---------------------------------------------------------------------------------------------------------
-# JVM-side form: the same rules folded per slot with ``aggregate`` in each micro-batch, state kept as rows
-# ---------------------------------------------------------------------------------------------------------
+from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 SLOT = ["agenda_logica_id", "data", "hora"]
-_EV = "struct<ts:timestamp,acao:string,paciente_id:bigint>"
-_OUT = ("struct<ts:timestamp,acao:string,paciente_id:bigint,resultado:string,titular:bigint,expira_em:timestamp,"
-        "vencida:boolean>")
-
-
-def fold_holds(events: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Apply a batch of hold events per slot, in time order (then action), from each slot's stored hold
-    (``state``: slot, titular, expira_em; none means free). Same rules as ``fold_slot``, evaluated inside the
-    JVM: one sorted array of the slot's events of this batch and a small state struct. Returns (one row per
-    event, the new state of every slot the batch touched; a settled slot has ``expira_em`` NULL)."""
-    per_slot = events.groupBy(*SLOT).agg(
-        F.array_sort(F.collect_list(F.struct("ts", "acao", "paciente_id").cast(_EV))).alias("ev"))
-    if state is not None:
-        per_slot = per_slot.join(state.select(*SLOT, "titular", "expira_em"), SLOT, "left")
-    else:
-        per_slot = per_slot.withColumn("titular", F.lit(None).cast("bigint")).withColumn("expira_em", F.lit(None).cast("timestamp"))
-    hold = F.expr(f"INTERVAL {HOLD_HOURS} HOURS")
-    init = F.struct(F.col("titular").alias("h"), F.col("expira_em").alias("x"), F.array().cast(f"array<{_OUT}>").alias("out"))
-
-    def step(s, e):
-        open_ = s["x"].isNotNull()
-        claim = e["acao"] == "reservar"
-        extend = (e["acao"] == "prorrogar") & open_
-        settle = e["acao"].isin("confirmar", "liberar") & open_
-        won = claim & ~open_
-        h = F.when(won, e["paciente_id"]).when(settle, F.lit(None).cast("bigint")).otherwise(s["h"])
-        x = (F.when(won, e["ts"] + hold).when(extend, F.greatest(e["ts"], s["x"]) + hold)
-             .when(settle, F.lit(None).cast("timestamp")).otherwise(s["x"]))
-        res = (F.when(claim, F.when(won, F.lit("reservada")).otherwise(F.lit("recusada")))
-               .when(extend, F.lit("prorrogada"))
-               .when(settle, F.when(e["acao"] == "confirmar", F.lit("confirmada")).otherwise(F.lit("liberada")))
-               .otherwise(F.lit("ignorada")))
-        row = F.struct(e["ts"].alias("ts"), e["acao"].alias("acao"), e["paciente_id"].alias("paciente_id"), res.alias("resultado"),
-                       h.alias("titular"), x.alias("expira_em"), F.coalesce(x.isNotNull() & (e["ts"] > x), F.lit(False)).alias("vencida"))
-        return F.struct(h.alias("h"), x.alias("x"), F.array_append(s["out"], row).alias("out"))
-
-    folded = per_slot.select(*SLOT, F.aggregate("ev", init, step).alias("f"))
-    rows = folded.select(*SLOT, F.explode("f.out").alias("r")).select(*SLOT, "r.*")
-    new_state = folded.select(*SLOT, F.col("f.h").alias("titular"), F.col("f.x").alias("expira_em"))
-    return rows, new_state
-
-
-def _read_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except AnalysisException:
+EVENT_SCHEMA = "agenda_logica_id bigint, data date, hora int, ts timestamp, acao string, paciente_id bigint"
+STATE_SCHEMA = "titular bigint, expira_em bigint, estado string"
+OUTPUT_SCHEMA = f"agenda_logica_id bigint, data date, hora int, desde bigint, {STATE_SCHEMA}"
+Change = Row(*SLOT, "desde", "titular", "expira_em", "estado")
+HOUR = 3_600_000_000  # all times are microseconds
+HOLD = 24 * HOUR
+WARNING = 4 * HOUR
+LATE = "1 hour"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: States in the order in which they follow each other when a slot enters several at one instant.
+STATES = ["vencendo", "vencida", "prorrogada", "confirmada", "liberada", "reservada"]
+
+Hold = tuple[int | None, int, str]  # holder, expiry, state
+
+
+def passed(hold: Hold, now: int) -> Iterator[tuple[int, Hold]]:
+    """What time alone has done to a hold by ``now``: from four hours before its expiry it is expiring, and after it
+    overdue."""
+    holder, expiry, state = hold
+    if state in ("reservada", "prorrogada") and now >= expiry - WARNING:
+        state = "vencendo"
+        yield expiry - WARNING, (holder, expiry, state)
+    if state == "vencendo" and now > expiry:
+        yield expiry, (holder, expiry, "vencida")
+
+
+def handled(hold: Hold | None, action: str, patient: int | None, now: int) -> Hold | None:
+    """The slot's hold after an event, or None if the event changes nothing: a claim on a held slot is refused, and
+    other actions need a hold."""
+    if action == "reservar":
+        return None if hold else (patient, now + HOLD, "reservada")
+    if not hold:
         return None
-
-
-def stream_hold_states(spark: SparkSession, source: str, store: str, checkpoint: str, max_files_per_trigger: int | None = None):
-    """Streaming hold lifecycle with the fold in the JVM. Each micro-batch reads the latest state of the
-    slots it touches from earlier batches, folds its events and writes ``<store>/eventos/batch_id=<n>`` and
-    ``<store>/estado/batch_id=<n>``; a replayed batch overwrites both and reads only earlier batches."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        prev = _read_before(spark, os.path.join(store, "estado"), batch_id)
-        state = None
-        if prev is not None:
-            slots = batch.select(*SLOT).distinct()
-            state = prev.join(slots, SLOT).groupBy(*SLOT).agg(
-                F.max_by(F.struct("titular", "expira_em"), "batch_id").alias("s")).select(*SLOT, "s.*")
-        rows, new_state = fold_holds(batch, state)
-        rows.write.mode("overwrite").parquet(os.path.join(store, "eventos", f"batch_id={batch_id}"))
-        new_state.write.mode("overwrite").parquet(os.path.join(store, "estado", f"batch_id={batch_id}"))
-        batch.unpersist()
-
+    if action == "prorrogar":
+        return hold[0], max(now, hold[1]) + HOLD, "prorrogada"
+    settled = {"confirmar": "confirmada", "liberar": "liberada"}.get(action)
+    return (hold[0], hold[1], settled) if settled else None
+
+
+class SlotHolds(StatefulProcessor):
+    """Keeps each slot's open hold and yields a row whenever its state changes."""
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.stored = handle.getValueState("hold", STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        before = hold = self.stored.get() if self.stored.exists() else None
+        for event in sorted(rows, key=lambda r: (r.em, r.acao or "", r.paciente_id or 0)):
+            for since, state in passed(hold, event.em) if hold else ():
+                hold = state
+                yield Change(*key, since, *state)
+            if changed := handled(hold, event.acao, event.paciente_id, event.em):
+                yield Change(*key, event.em, *changed)
+                hold = None if changed[2] in ("confirmada", "liberada") else changed
+        if hold is None:
+            self.stored.clear()
+        elif hold != before:
+            self.stored.update(hold)
+        if hold and (not before or hold[1] != before[1]):
+            for moment in (hold[1] - WARNING, hold[1]):
+                self.handle.registerTimer(moment // 1000 + 1)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        """Timers of holds that were since extended or settled change nothing."""
+        if self.stored.exists():
+            for since, state in passed(self.stored.get(), expiredTimerInfo.getExpiryTimeInMs() * 1000):
+                self.stored.update(state)
+                yield Change(*key, since, *state)
+
+
+def stream_hold_lifecycle(
+    spark: SparkSession, source: str, store: str, checkpoint: str, max_files_per_trigger: int | None = None
+) -> StreamingQuery:
+    """Start the stream over event files in ``source`` (:data:`EVENT_SCHEMA`); it ends when all are read.
+
+    Every change of a slot's state is appended to ``store`` exactly once, also after a restart from ``checkpoint``.
+    Events may arrive up to an hour late; later ones, and ones without a time or a complete slot, are left out.
+    """
     reader = spark.readStream.schema(EVENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (reader.parquet(source).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    events = reader.parquet(source).dropna(subset=[*SLOT, "ts"]).withWatermark("ts", LATE)
+    events = events.withColumn("em", F.unix_micros("ts"))
+    states = events.groupBy(*SLOT).transformWithState(SlotHolds(), OUTPUT_SCHEMA, "append", "eventTime")
+    states = states.withColumns({c: F.timestamp_micros(c) for c in ("desde", "expira_em")})
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # timers need it; a query keeps the setting with which it starts
+    try:
+        sink = states.writeStream.format("parquet").option("path", store).option("checkpointLocation", checkpoint)
+        return sink.outputMode("append").trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
+def slot_states(changes: DataFrame) -> DataFrame:
+    """The latest state of every slot, whether it is ``bloqueado`` (held by somebody) and since when."""
+    order = F.struct("desde", F.array_position(F.array(*map(F.lit, STATES)), F.col("estado")))
+    last = changes.groupBy(*SLOT).agg(F.max_by(F.struct("desde", "titular", "expira_em", "estado"), order).alias("last"))
+    return last.select(*SLOT, "last.*").withColumn("bloqueado", ~F.col("estado").isin("confirmada", "liberada"))

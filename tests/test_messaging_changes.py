@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from clinicflow.operators import messaging
-from clinicflow.operators.changes import apply_appointment_changes, authorization_use, usage_events
+from clinicflow.operators.changes import apply_appointment_changes, authorization_use, replay_uses, usage_events
 from clinicflow.sources.schemas import struct_type
 
 T0 = dt.datetime(2026, 3, 2, 9, 0)
@@ -114,6 +114,23 @@ def test_authorization_use_in_firing_order(spark):
     ]
 
 
+def test_refused_use_returns_the_unit_really_held(spark):
+    """Appointment 1 holds item 5 and is refused item 6, so its cancellation returns item 5 and lets appointment 3 in.
+    Appointment 4 is refused item 5 at first; only when that is settled is its unit of item 7 returned."""
+    appts = spark.createDataFrame([(i, "agendado", 7 if i == 4 else None) for i in range(1, 6)],
+                                  "id bigint, status string, autorizacao_item_id bigint")
+    changes = spark.createDataFrame(
+        [(1, 1, "agendado", 5), (2, 2, "agendado", 6), (3, 1, "agendado", 6), (4, 4, "agendado", 5), (5, 1, "cancelado", None),
+         (6, 3, "agendado", 5), (7, 4, "cancelado", None), (8, 5, "agendado", 7), (9, 5, "agendado", 99), (10, 5, "cancelado", None)],
+        "seq bigint, id bigint, status string, autorizacao_item_id bigint")
+    out = replay_uses(changes, appts, _autorizacoes(spark, [(5, 1, 0), (6, 1, 0), (7, 1, 1)])).collect()
+    got = sorted((r.seq, r.item_id, r.op, r.aceito, r.utilizadas) for r in out)
+    assert got == [
+        (1, 5, "uso", True, 1), (2, 6, "uso", True, 1), (3, 6, "uso", False, 1), (4, 5, "uso", False, 1), (5, 5, "devolucao", True, 0),
+        (6, 5, "uso", True, 1), (7, 7, "devolucao", True, 0), (8, 7, "uso", True, 1), (10, 7, "devolucao", True, 0),
+    ]
+
+
 def test_resolve_contacts_one_sender_row_per_key_under_repeats(spark):
     # A made-up switchboard contact writing many times collapses to one sender row.
     incoming = spark.range(500).select(

@@ -4,6 +4,8 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from clinicflow.sources.schemas import struct_type
+from clinicflow.streaming import hold_lifecycle
 from clinicflow.streaming import ingest_messages as im
 from tests.oracle import assert_same, duck
 
@@ -13,8 +15,6 @@ def test_ingest_matches_batch(spark, request, folder):
     base = request.getfixturevalue(folder)
     assert_same(im.run_ingest_messages(spark, base), duck(base), im.INGEST_MESSAGES_SQL)
 
-from clinicflow.sources.schemas import struct_type
-
 
 def _split_feed(src: str, dest: str, parts: int) -> list[str]:
     """Cut the feed into arrival-ordered files, as it would land in a drop folder."""
@@ -71,3 +71,34 @@ def test_earliest_delivery_counts_in_any_order(spark, tmp_path, files_per_batch)
     contact = im.current(spark, store, "contatos").first()
     assert (contact.telefone, contact.nome) == ("115555", "Ana")
     assert im.current(spark, store, "conversas").first().iniciada_em == at(2)
+
+
+def test_untouched_hold_expires_and_keeps_blocking(spark, tmp_path):
+    """Made-up holds. Slot 1 is never touched again, 2 is extended while overdue, 3 is confirmed and claimed anew. The
+    stream stops after every file and goes on from its checkpoint; one run over all files gives the same."""
+    at = lambda day, hour: dt.datetime(2026, 3, day, hour)
+    files = [
+        [(1, at(1, 8), "reservar", 10), (2, at(1, 8), "reservar", 20), (3, at(1, 9), "reservar", 30), (1, None, "liberar", 10)],
+        [(1, at(2, 6), "reservar", 11), (3, at(2, 7), "confirmar", 30), (3, at(2, 7), "confirmar", 30)],
+        [(1, at(3, 9), "reservar", 12), (2, at(3, 9), "prorrogar", 20), (3, at(3, 9), "reservar", 31), (4, at(3, 9), "liberar", 40)],
+        [(5, at(4, 7), "reservar", 50)],
+    ]
+    rows = {}
+    for run, stops in (("stopped", True), ("whole", False)):
+        source, store, checkpoint = (str(tmp_path / run / name) for name in ("in", "out", "checkpoint"))
+        for file in files:
+            events = [(a, at(9, 0).date(), 600, *e) for a, *e in file]
+            spark.createDataFrame(events, hold_lifecycle.EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+            if stops:
+                hold_lifecycle.stream_hold_lifecycle(spark, source, store, checkpoint).awaitTermination()
+        hold_lifecycle.stream_hold_lifecycle(spark, source, store, checkpoint, 1).awaitTermination()
+        rows[run] = sorted(spark.read.parquet(store).collect())
+    assert rows["stopped"] == rows["whole"]
+    slot_1 = [(r.desde, r.estado) for r in rows["whole"] if r.agenda_logica_id == 1]
+    assert slot_1 == [(at(1, 8), "reservada"), (at(2, 4), "vencendo"), (at(2, 8), "vencida")]
+    now = {r.agenda_logica_id: r for r in hold_lifecycle.slot_states(spark.read.parquet(store)).collect()}
+    states = {slot: (r.estado, r.titular, r.expira_em, r.bloqueado) for slot, r in now.items()}
+    assert states == {
+        1: ("vencida", 10, at(2, 8), True), 2: ("vencendo", 20, at(4, 9), True), 3: ("vencendo", 31, at(4, 9), True),
+        5: ("reservada", 50, at(5, 7), True),
+    }
