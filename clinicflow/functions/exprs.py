@@ -49,6 +49,11 @@ def is_(c: str | Column, value) -> Column:
     return col(c).eqNullSafe(value)
 
 
+def plain(c: str | Column) -> Column:
+    """A free-text state without regard to case and outer white space."""
+    return F.lower(F.regexp_replace(col(c), r"^\s+|\s+$", ""))
+
+
 def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 

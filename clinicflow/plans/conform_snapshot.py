@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinicflow.session import output_dir
-from clinicflow.sources.schemas import COPIED_BY_ID, SCHEMAS
+from clinicflow.sources.schemas import COPIED_BY_ID
 from clinicflow.sources.tables import conform, distinct_rows, table_path, write_table
 
+SNAPSHOT_TABLES = [
+    "salas", "convenios", "medicos", "agendas_logicas", "reservas", "vagas_extras", "pacientes", "agendamentos",
+    "solicitacoes", "autorizacoes", "webhook_mensagens", "agenda_legado",
+]
 # Tables sorted by date within each file, so row-group statistics let date filters skip data.
 DATE_SORTED = {"reservas": "data", "agendamentos": "data", "vagas_extras": "data", "agenda_legado": "dt_agenda"}
 
@@ -44,7 +48,7 @@ def conformed(df: DataFrame, name: str) -> DataFrame:
 def conform_snapshot(spark: SparkSession, base_dir: str, out_dir: str, names: list[str] | None = None) -> DataFrame:
     """Write a conformed copy of each table under ``out_dir`` and return per table the rows read, written
     and dropped."""
-    names = names or list(SCHEMAS)
+    names = names or SNAPSHOT_TABLES
     stats = []
     for name in names:
         src = conform(spark, table_path(base_dir, name), name)
@@ -70,7 +74,7 @@ def run_conform_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _conform_sql() -> str:
     parts = []
-    for name in SCHEMAS:
+    for name in SNAPSHOT_TABLES:
         if name == "webhook_mensagens":
             written = ("(SELECT count(DISTINCT (event, message.id)) FROM webhook_mensagens WHERE message.id IS NOT NULL)"
                        " + (SELECT count(*) FROM (SELECT DISTINCT * FROM webhook_mensagens WHERE message.id IS NULL))")

@@ -66,6 +66,20 @@ AGENDA_LEGADO = """id BIGINT, nome STRING, id_medico BIGINT, id_paciente BIGINT,
 dt_agenda TIMESTAMP_NTZ, dt_cadastro TIMESTAMP_NTZ, dt_entrada TIMESTAMP_NTZ, dt_liberacao TIMESTAMP_NTZ,
 atendimentos_permitidos INT, atendimento STRING, escada STRING, id_user_adicionado INT, status INT, tipo INT"""
 
+LISTA_ESPERA = """id BIGINT, paciente_id BIGINT, agenda_logica_id BIGINT, medico_id BIGINT, tipo STRING,
+prioridade STRING, entrou_em DATE, status STRING, avisado_em TIMESTAMP, observacao STRING"""
+
+CONTATOS = """id BIGINT, contato_externo_id STRING, telefone STRING, nome STRING, criado_em TIMESTAMP,
+vinculos ARRAY<STRUCT<id: BIGINT, paciente_id: BIGINT, relacao: STRING, autorizado_a_agendar: BOOLEAN,
+confirmado_em: TIMESTAMP>>"""
+
+EXAMES = """id BIGINT, sigla STRING, nome STRING, preparo STRING, dilata BOOLEAN, ordem INT, duracao_min INT,
+sala_id BIGINT, equipamento STRING, sala_alternativa_id BIGINT, equipamento_alternativo STRING"""
+
+EXAME_AGENDAMENTOS = """id BIGINT, paciente_id BIGINT, data DATE, exames ARRAY<BIGINT>, ini INT, fim INT,
+sala_id BIGINT, numero_requisicao STRING, criado_em TIMESTAMP,
+eventos ARRAY<STRUCT<id: BIGINT, status: STRING, em: TIMESTAMP, sala_id: BIGINT, tecnico_id: BIGINT>>"""
+
 SCHEMAS: dict[str, str] = {
     "salas": SALAS,
     "convenios": CONVENIOS,
@@ -79,6 +93,10 @@ SCHEMAS: dict[str, str] = {
     "autorizacoes": AUTORIZACOES,
     "webhook_mensagens": WEBHOOK_MENSAGENS,
     "agenda_legado": AGENDA_LEGADO,
+    "lista_espera": LISTA_ESPERA,
+    "contatos": CONTATOS,
+    "exames": EXAMES,
+    "exame_agendamentos": EXAME_AGENDAMENTOS,
 }
 
 # Declared defaults of columns added to the source tables over time; rows of older files take these.

@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "salas", "convenios", "medicos", "agendas_logicas", "reservas", "vagas_extras", "pacientes", "agendamentos",
     "solicitacoes", "autorizacoes", "webhook_mensagens", "agenda_legado",
+    "lista_espera", "contatos", "exames", "exame_agendamentos",
 )
 
 
