@@ -95,8 +95,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
 def pack(
     pieces: DataFrame, packers: int, capacity: int = CAPACITY, open_sequences: int = OPEN_SEQUENCES
 ) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to ``pieces`` (a ``length`` of 1 to ``capacity`` each, as from
-    :func:`token_pieces`). ``packers`` tasks each pack their share into sequences of their own.
+    """Add ``sequence_id`` and ``offset`` to ``pieces`` (``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity`` each, as
+    from :func:`token_pieces`; other columns stay). ``packers`` tasks each pack their share into sequences of their own.
 
     Pieces arrive in the order of a hash of their document, so the same pieces are packed alike when a task runs
     again. An empty table gives an empty result.
@@ -112,7 +112,7 @@ def pack(
             )
 
     order = F.xxhash64("doc_id", "piece")
-    dealt = pieces.repartition(packers, order).sortWithinPartitions(order, "doc_id", "piece", "start", F.crc32("ids"))
+    dealt = pieces.repartition(packers, order).sortWithinPartitions(order, *pieces.columns)
     return dealt.mapInArrow(place, f"{_ddl(pieces)}, sequence_id long, offset long")
 
 
@@ -120,15 +120,19 @@ def _ddl(frame: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in frame.dtypes)
 
 
+def packers_for(docs: DataFrame) -> int:
+    """One task for each 64 MB of text."""
+    return 1 + corpus.text_bytes(docs) // BYTES_PER_PACKER
+
+
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """Token pieces of ``docs`` with their places in packed sequences, one task for each 64 MB of text."""
-    packers = 1 + corpus.text_bytes(docs) // BYTES_PER_PACKER
-    return pack(token_pieces(docs, tokenizer or tokenizer_file(), capacity), packers, capacity)
+    """Token pieces of ``docs`` with their places in packed sequences."""
+    return pack(token_pieces(docs, tokenizer or tokenizer_file(), capacity), packers_for(docs), capacity)
 
 
 def run_pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
-    packed = pack_documents(corpus.read(spark, folder, "documents"))
-    return packed.select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
-    )
+    docs = corpus.read(spark, folder, "documents")
+    pieces = token_pieces(docs, tokenizer_file())
+    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))  # no ids are shuffled
+    return pack(pieces, packers_for(docs))

@@ -93,7 +93,7 @@ def test_token_ledger_applies_each_batch_once(spark, docs, tmp_path):
 
 def test_remembered_chunks_give_the_tokenizers_own_ids():
     encoder = tokens.encoder(tokens.tokenizer_file())
-    odd = ["Don't stop... 12,5% of É́TÉ's\tcafé,\nok. a.b. x,", "", "…  <|endoftext|>, ΣΑΣ.  nb sp .", "a." * 50]
+    odd = ["<|ENDOFTEXT|> A", "÷ a÷b é÷ ß. ÿ,a x.,\x1cb", "Don't stop... 12,5% of É́TÉ's\tcafé,\nok. a.b. x,", "", "…  <|endoftext|>, ΣΑΣ.  nb sp .", "a." * 50]
     want = [e.ids for e in encoder.tokenizer.encode_batch(odd, add_special_tokens=False)]
     assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode([t.encode() for t in odd])] == want
 
