@@ -29,7 +29,7 @@ TOXIC_SHARE = 0.006  # least share of toxic texts that use a term, so that rarer
 LEAST_TEXTS = 3
 ODDS = 20.0  # least ratio between a term's shares of toxic and of other documents
 PHRASE_SHARE = 0.001  # least share of harmless documents that use an exception phrase
-CALIBRATION_ROWS = 20_000
+LABELLED_ROWS = 100_000  # about as many labelled documents at most teach the lexicon
 EDGE = r"[^\p{L}\p{N}]+"
 
 
@@ -96,8 +96,7 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
 
 def learn(labelled: DataFrame) -> Lexicon:
     """A lexicon from rows with ``text`` and ``toxic`` (0 or 1). Copies of a toxic text count once, so that a text with
-    many copies does not keep out the terms of others. The score's slope is fitted on a sample of about
-    ``CALIBRATION_ROWS`` rows. Without toxic rows the lexicon is empty and every score is low."""
+    many copies does not keep out the terms of others. Rows without a text or a label teach nothing. Without toxic rows the lexicon is empty and every score is low."""
     rows = labelled.filter("text is not null and toxic is not null").select("text", "toxic")
     different = F.count_distinct(F.when(F.col("toxic") == 1, F.col("text")))
     sizes = {r["toxic"]: r for r in rows.groupBy("toxic").agg(F.count("*").alias("rows"), different.alias("texts")).collect()}
@@ -115,8 +114,7 @@ def learn(labelled: DataFrame) -> Lexicon:
     odds = {t: ((n + 0.5) / (toxic + 1)) / ((in_clean.get(t, 0) + 0.5) / (clean + 1)) for t, n in in_toxic.items()}
     weights = {t: math.log(x) for t, x in odds.items() if x >= ODDS}
     lexicon = Lexicon(weights, _exceptions(rows, list(weights), clean))
-    sample = rows.sample(min(1.0, CALIBRATION_ROWS / sum(r["rows"] for r in sizes.values())), seed=7)
-    known = _scored(sample.select("toxic", "text"), "toxic", lexicon.density).toPandas()
+    known = _scored(rows.select("toxic", "text"), "toxic", lexicon.density).toPandas()
     intercept, slope = _logistic(known["score"].to_numpy(), known["toxic"].to_numpy(float))
     return Lexicon(weights, lexicon.exceptions, intercept, slope)
 
@@ -153,13 +151,21 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return _scored(keyed, "doc_id", lexicon.score).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
+def some_labels(labels: DataFrame, rows: int = LABELLED_ROWS) -> DataFrame:
+    """``labels`` whole if they are at most ``rows``, else a part below that, chosen by a hash of ``doc_id``: it is small
+    enough to be sent to every task, so no text moves to find its label."""
+    parts = -(-labels.count() // rows)
+    return labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, parts))) == 0)
+
+
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a third of the labelled documents is held out from learning."""
     docs = corpus.read(spark, folder, "documents").select("doc_id", "text")
     labels = corpus.read(spark, folder, "labels").select("doc_id", "toxic")
     held_out = corpus.remainder(F.col("doc_id"), 3) == 1
-    # Learning reads these rows several times; kept, their texts are joined and shuffled only once.
-    labelled = docs.filter(~held_out).join(labels, "doc_id").select("text", "toxic").persist(StorageLevel.DISK_ONLY)
+    taught = F.broadcast(some_labels(labels.filter(~held_out)))
+    # Learning reads these rows several times.
+    labelled = docs.join(taught, "doc_id").select("text", "toxic").persist(StorageLevel.DISK_ONLY)
     lexicon = learn(labelled)
     labelled.unpersist()
     return score(docs, lexicon).select(
