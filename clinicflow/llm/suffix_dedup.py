@@ -23,6 +23,7 @@ from clinicflow.llm.shards import distinct, from_planes, in_shards, mix, range_s
 LENGTH = 50
 GRAM = 16  # length of the strings whose hashes name a window
 CHUNK = 1 << 16  # bytes handled at once, so that their arrays stay in the processor's cache
+ASKED_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # of a hash; if two agree in these, more is sent, and compared in full
 NO_ID = np.iinfo(np.int64).max
 
 ASKED = pa.schema([("part", pa.int32()), ("shard", pa.int32()), ("keys", pa.binary()), ("several", pa.binary())])
@@ -222,8 +223,9 @@ def remove_repeats(docs: DataFrame, size: int | None = None) -> DataFrame:
 
     def ask(shard: pa.Table) -> pa.Table:
         found, ids = Segments(shard["text"].to_pylist()), _ids(shard)
-        order = np.lexsort((ids[found.doc], found.key))
-        keys, holder = found.key[order], ids[found.doc[order]]
+        asked = found.key & ASKED_BITS
+        order = np.lexsort((ids[found.doc], asked))
+        keys, holder = asked[order], ids[found.doc[order]]
         head = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, int)
         last = np.append(head[1:], len(keys))[: len(head)] - 1
         several, keys = holder[head] != holder[last], keys[head]
@@ -248,7 +250,7 @@ def remove_repeats(docs: DataFrame, size: int | None = None) -> DataFrame:
         texts, ids = shard["text"].to_pylist(), _ids(shard)
         found = Segments(texts)
         known = np.concatenate([from_planes(k, np.uint64) for k in shared["keys"].to_pylist()])
-        kept = np.flatnonzero(np.isin(found.key, known))
+        kept = np.flatnonzero(np.isin(found.key & ASKED_BITS, known))
         # Of equal segments one is sent, with the smallest id.
         order = kept[np.lexsort((ids[found.doc[kept]], found.identity[kept], found.key[kept]))]
         one = order[np.concatenate([[True], found.identity[order][1:] != found.identity[order][:-1]])]
@@ -279,10 +281,11 @@ def remove_repeats(docs: DataFrame, size: int | None = None) -> DataFrame:
         text = text[np.repeat(begin, lengths[one]) + _spread(lengths[one])]
         least = first_holders(text, np.cumsum(lengths[one]) - 1, smallest)
         begin = (np.cumsum(windows[one]) - windows[one])[which]
-        answers, at = [], 0
+        answers, at, packed = [], 0, zstandard.ZstdCompressor(level=1)
         for own in identity:
             count = windows[at : at + len(own)]
-            answers.append(to_planes(least[np.repeat(begin[at : at + len(own)], count) + _spread(count)]))
+            holders = least[np.repeat(begin[at : at + len(own)], count) + _spread(count)]
+            answers.append(packed.compress(to_planes(np.diff(holders, prepend=0))))  # neighbours mostly have the same
             at += len(own)
         columns = [sent[c].to_pylist() for c in ("shard", "segments", "windows")]
         return table(FOUND, list(zip(*columns, answers, strict=True)))
@@ -295,7 +298,8 @@ def remove_repeats(docs: DataFrame, size: int | None = None) -> DataFrame:
             own = Segments(texts)
             identity = np.concatenate([from_planes(s, np.uint64) for s in found["segments"].to_pylist()])
             windows = np.concatenate([from_planes(w, np.uint8) for w in found["windows"].to_pylist()]).astype(np.int64)
-            least = np.concatenate([from_planes(f, np.int64) for f in found["first"].to_pylist()])
+            packed = map(zstandard.ZstdDecompressor().decompress, found["first"].to_pylist())
+            least = np.concatenate([np.cumsum(from_planes(f, np.int64)) for f in packed])
             order = np.argsort(identity)
             place = np.minimum(np.searchsorted(identity[order], own.identity), len(order) - 1)
             known = np.flatnonzero(identity[order[place]] == own.identity)
