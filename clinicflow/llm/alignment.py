@@ -17,6 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,24 +25,25 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from clinicflow.llm import corpus
-from clinicflow.llm.tokens import tokenizer_file
+from clinicflow.llm.tokens import byte_letters, tokenizer_file
 from clinicflow.session import output_dir
 
 LANE = 2048  # bytes that one place of the state vector merges
 AT_ONCE = 1 << 20  # bytes of text encoded and merged at a time
+LONG = 100_000  # characters; a run of white space of many times that length is too much for the quicker encoder
 SHARE = 16 << 20  # bytes of text whose pairs of ids are counted together
 
 
-def byte_letters() -> dict[str, int]:
-    """The letters that stand for bytes in a byte-level vocabulary: printable bytes for themselves, the others in order
-    for the letters from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+#: How byte-level tokenizers split a text before they merge bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class TokenPair:
-    """A byte-level tokenizer A, which sees a text after a space, and a piece tokenizer B, which adds the space."""
+    """A byte-level tokenizer A, which sees a text after a space, and a piece tokenizer B, which adds the space.
+
+    A's ids must ascend in the order of its merges. Its vocabulary then serves as a table of ranks too, and an encoder
+    for such tables, several times quicker, gives the same ids.
+    """
 
     def __init__(self, a_file: str, b_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -50,6 +52,9 @@ class TokenPair:
         letters = byte_letters()
         vocabulary = sorted(self.a.get_vocab().items(), key=lambda entry: entry[1])
         self.a_bytes = [bytes(letters[c] for c in token) for token, _ in vocabulary]
+        special = self.a.get_added_tokens_decoder()
+        ranks = {token: i for i, token in enumerate(self.a_bytes) if i not in special}
+        self.ranked = tiktoken.Encoding("ranked", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
         self.b_bytes = [
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces
@@ -62,7 +67,10 @@ class TokenPair:
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
         """Token ids of every text; none where the tokens of A or of B don't give back a space and the text."""
-        a = [e.ids for e in self.a.encode_batch_fast([f" {t}" for t in texts], add_special_tokens=False)]
+        a = [
+            self.ranked.encode_ordinary(f" {t}") if len(t) < LONG else self.a.encode(f" {t}", add_special_tokens=False).ids
+            for t in texts
+        ]
         b = self.b.encode(texts, num_threads=1)
         for i, text in enumerate(texts):
             whole = f" {text}".encode()

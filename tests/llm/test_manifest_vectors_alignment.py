@@ -148,7 +148,7 @@ def prose():
     words = ["".join(rng.choice("abdeinorst") for _ in range(rng.randint(1, 9))) for _ in range(300)]
     made = [" ".join(rng.choices(words, k=rng.randint(1, 90))) for _ in range(40)]
     made += [made[2], "é ü 漢字 \U0001f600\n\n\ttab  two", "<|endoftext|> <s> <0x41>", "▁ is read as a space", "x", " ", "\0a"]
-    return [*made, None, "", " ".join(rng.choices(words, k=6000)), "ab" * 4000]
+    return [*made, None, "", " ".join(rng.choices(words, k=6000)), "ab" * 4000, " \n" * 60_000 + "x"]
 
 
 def test_alignment_matches_the_owner_of_every_byte(spark, prose, tmp_path):
