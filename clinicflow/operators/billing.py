@@ -156,15 +156,16 @@ def export_sheets(df: DataFrame, path: str, by: list[str], order_by: list[str])
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("linhas"))
 
 
-def run_export_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exam lists, one sheet per day, and payout lines, one sheet per doctor and month."""
+def run_export_sheets(spark: SparkSession, base_dir: str, base_amounts: DataFrame | None = None) -> DataFrame:
+    """Exam lists, one sheet per day, and payout lines, one sheet per doctor and month. Percentage payouts are worked out
+    from ``base_amounts`` (see :func:`payout_lines`)."""
     t = Tables(spark, base_dir)
     root = output_dir(spark, "sheets")
     exams = distinct_rows(t.agendamentos, "agendamentos").where(F.col("tipo").isin("exame", "bio")).select(
         "data", "hora", "id", "paciente_id", "sala_id", "status")
     a = export_sheets(exams, f"{root}/exames", ["data"], ["hora", "id"]).select(
         F.lit("exames").alias("planilha"), F.col("data").cast("string").alias("chave"), "linhas")
-    lines = payout_lines(t.agendamentos, t.agendas_logicas).withColumn("mes", F.date_format("data", "yyyy-MM"))
+    lines = payout_lines(t.agendamentos, t.agendas_logicas, base_amounts).withColumn("mes", F.date_format("data", "yyyy-MM"))
     b = export_sheets(lines, f"{root}/repasses", ["medico_id", "mes"], ["data", "agendamento_id"]).select(
         F.lit("repasses").alias("planilha"), F.concat_ws("/", F.col("medico_id").cast("string"), "mes").alias("chave"), "linhas")
     return a.unionByName(b)

@@ -8,6 +8,7 @@ result depends on the session time zone. Exact copies share the legacy id and ar
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -167,10 +168,20 @@ def legacy_mirror(legado: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+def legacy_registries(legado: DataFrame) -> dict[str, DataFrame]:
+    """The patients, doctors and insurers that the legacy schedule names. A patient has the name of the latest booking."""
+    patients = legado.where(F.col("id_paciente").isNotNull()).groupBy(F.col("id_paciente").alias("id"))
+    return {"pacientes": patients.agg(F.max_by("nome", F.struct("dt_agenda", "id")).alias("nome"))} | {
+        name: legado.select(F.col(key).alias("id")).where("id IS NOT NULL").distinct()
+        for name, key in (("medicos", "id_medico"), ("convenios", "id_convenio"))
+    }
+
+
 def write_legacy_mirror(spark: SparkSession, legado: DataFrame, as_of: dt.datetime, root: str) -> str:
-    """Write one mirror version under ``root``: capacity rows first, then appointments partitioned by month,
-    future ones before history. The version folder is new, so the previous mirror stays readable until
-    readers move to this one; it is complete once both tables carry their success marker."""
+    """Write one mirror version under ``root``, a new folder: registries, then capacity rows, then appointments partitioned
+    by month, future ones before history. Nobody reads it until it is published."""
+    for name, registry in legacy_registries(legado).items():
+        write_table(registry, f"{root}/{name}")
     m = legacy_mirror(legado, as_of)
     write_table(m.where(F.col("kind") == "bloco"), f"{root}/blocos")
     appts = m.where(F.col("kind") == "agendamento").withColumn("mes", F.date_format("data", "yyyy-MM"))
@@ -181,6 +192,19 @@ def write_legacy_mirror(spark: SparkSession, legado: DataFrame, as_of: dt.dateti
     return root
 
 
+def publish_mirror(spark: SparkSession, version: str, pointer: str) -> None:
+    """Make a finished ``version`` the current one: append its path to the ``pointer`` table. The row is one file, which
+    appears as a whole or not at all, so readers have the old mirror or the new one and never a mix."""
+    row = spark.range(1).select(F.current_timestamp().alias("publicado_em"), F.lit(version).alias("caminho"))
+    row.coalesce(1).write.mode("append").parquet(pointer)
+
+
+def current_mirror(spark: SparkSession, pointer: str) -> DataFrame:
+    """The rows of the version published last."""
+    path = spark.read.parquet(pointer).agg(F.max_by("caminho", "publicado_em")).first()[0]
+    return spark.read.parquet(f"{path}/blocos").unionByName(spark.read.parquet(f"{path}/agendamentos").drop("mes"))
+
+
 # ---------------------------------------------------------------------------------------------------------
 # Jobs with the clinic's default parameters
 # ---------------------------------------------------------------------------------------------------------
@@ -217,12 +241,12 @@ def run_reconcile_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_legacy_daily_mirror(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write today's mirror to a new version folder and return its rows, read back from the written tables."""
-    root = output_dir(spark, "legacy_mirror")
-    write_legacy_mirror(spark, Tables(spark, base_dir).agenda_legado, DEFAULT_AS_OF, root)
-    blocos = spark.read.parquet(f"{root}/blocos")
-    appts = spark.read.parquet(f"{root}/agendamentos").drop("mes")
-    return blocos.unionByName(appts)
+    """Write today's mirror, publish it and return its rows as readers see them."""
+    version = output_dir(spark, "legacy_mirror")
+    pointer = f"{os.path.dirname(version)}/published"
+    write_legacy_mirror(spark, Tables(spark, base_dir).agenda_legado, DEFAULT_AS_OF, version)
+    publish_mirror(spark, version, pointer)
+    return current_mirror(spark, pointer)
 
 
 # ---------------------------------------------------------------------------------------------------------

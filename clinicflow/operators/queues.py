@@ -287,9 +287,9 @@ def exam_start_candidates(
     Overlaps are found with an equi-join on (room, day) plus an interval test, so only one room-day's
     bookings meet each candidate."""
     r = rooms.select(F.col("id").alias("sala_id"), F.coalesce("hora_abre", F.lit(420)).alias("abre"), F.coalesce("hora_fecha", F.lit(1140)).alias("fecha"))
-    grid = days.join(r, "sala_id").where(F.col("fecha") - F.col("abre") >= duration).select(
-        "sala_id", "data", F.explode(F.sequence(F.ceil(F.col("abre") / 5) * 5, F.col("fecha") - duration, F.lit(5))).alias("inicio")
-    )
+    first, last = F.ceil(F.col("abre") / 5) * 5, F.col("fecha") - duration
+    starts = F.when(first <= last, F.sequence(first, F.greatest(first, last.cast("long")), F.lit(5).cast("long")))
+    grid = days.join(r, "sala_id").select("sala_id", "data", F.explode(starts).alias("inicio"))
     b = booked.where(F.col("ini").isNotNull()).select("sala_id", "data", (F.col("ini") - buffer).alias("b_ini"),
                                                       (F.coalesce("fim", F.col("ini") + 15) + buffer).alias("b_fim"))
     clash = grid.join(b, ["sala_id", "data"]).where((F.col("inicio") < F.col("b_fim")) & (F.col("inicio") + duration > F.col("b_ini"))).select("sala_id", "data", "inicio").distinct()

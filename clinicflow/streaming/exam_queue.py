@@ -11,13 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EVENT_SCHEMA = "exame_agendamento_id bigint, ts timestamp, status string, sala_id bigint, tecnico string"
+EVENT_SCHEMA = "exame_agendamento_id bigint, ts timestamp, status string, sala_id bigint, tecnico_id bigint, ordem int"
 
 
 def latest_status(events: DataFrame) -> DataFrame:
-    """Batch form: latest event per exam (ties by status text)."""
+    """Batch form: latest event per exam, the last one in its log among equals."""
     return events.groupBy("exame_agendamento_id").agg(
-        F.max_by(F.struct("status", "sala_id", "tecnico", "ts"), F.struct("ts", "status")).alias("r")
+        F.max_by(F.struct("status", "sala_id", "tecnico_id", "ts", "ordem"), F.struct("ts", "ordem")).alias("r")
     ).select("exame_agendamento_id", "r.*")
 
 

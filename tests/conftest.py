@@ -25,3 +25,8 @@ def sf_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def base(request):
+    return os.path.join(data_root(), request.param)

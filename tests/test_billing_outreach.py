@@ -56,6 +56,19 @@ def test_percentage_of_a_supplied_base(spark, sf_dir):
     assert pct.where("valor is null or valor <> repasse_percentual * 2").count() == 0
 
 
+def test_payout_sheets_have_amounts(spark, sf_dir, tmp_path):
+    t = Tables(spark, sf_dir)
+    base = t.agendamentos.selectExpr("id as agendamento_id", "cast(200 as decimal(12,2)) as valor_base").distinct()
+    spark.conf.set("clinicflow.output.dir", str(tmp_path))
+    try:
+        billing.run_export_sheets(spark, sf_dir, base)
+    finally:
+        spark.conf.unset("clinicflow.output.dir")
+    sheets = spark.read.option("header", True).csv(f"{next((tmp_path / 'sheets').iterdir())}/repasses")
+    due = sheets.where("repasse_tipo = 'percentual' and repasse_percentual is not null")
+    assert due.count() > 0 and due.where("valor is null").count() == 0
+
+
 def test_sheets_run(spark, sf_dir):
     sheets = billing.run_export_sheets(spark, sf_dir)
     assert sheets.where("linhas <= 0").count() == 0

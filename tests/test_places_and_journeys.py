@@ -3,39 +3,17 @@ for what the tables lack."""
 
 import collections
 import datetime as dt
-import os
 import statistics
 
-import duckdb
-import pytest
-
 from clinicflow.operators import identity, journeys, places
 from clinicflow.operators.capacity import run_block_slots
 from clinicflow.params import DEFAULT_AS_OF_DATE as TODAY
 from clinicflow.sources.schemas import struct_type
+from tests.oracle import rows_of, table
 
 DAY = dt.timedelta(days=1)
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def base(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
-
-
-def rows_of(base, table):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    found = con.execute(f"SELECT DISTINCT * FROM read_parquet('{base}/{table}.parquet')")
-    names = [d[0] for d in found.description]
-    return [dict(zip(names, r, strict=True)) for r in found.fetchall()]
-
-
-def table(spark, name, rows):
-    """A table with its declared columns, NULL where a row says nothing."""
-    columns = struct_type(name)
-    return spark.createDataFrame([{**dict.fromkeys(columns.names), **r} for r in rows], columns)
-
-
 def open_places(base):
     """Free places per agenda and released day from today on."""
     slots = {a["id"]: a["qtd_periodo"] or 0 for a in rows_of(base, "agendas_logicas")}
