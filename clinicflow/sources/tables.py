@@ -77,3 +77,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def write_tables(tables: dict[str, DataFrame], root: str) -> None:
+    """Write the new version of several tables under ``root``, a new folder."""
+    for name, rows in tables.items():
+        write_table(rows, f"{root}/{name}.parquet")
