@@ -8,13 +8,21 @@ payout, else its agenda's current contract (see ``attendance.payout_by_appointme
 from __future__ import annotations
 
 import datetime as dt
-
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from typing import TextIO
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinicflow.functions.exprs import attended, is_
 from clinicflow.operators.attendance import payout_by_appointment
-from clinicflow.session import output_dir
+from clinicflow.session import mounted_path, output_dir
 from clinicflow.sources.tables import Tables, distinct_rows
 
 # Tax on gross surgery revenue, as a fraction.
@@ -148,11 +156,59 @@ def approval_clocks(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+#: Spark's name for the folder of a missing key, and the characters that it writes as codes in folder names.
+NO_KEY = "__HIVE_DEFAULT_PARTITION__"
+CODED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
+
+@contextmanager
+def _new_sheet(folder: str) -> Iterator[TextIO]:
+    """A file that appears in its folder only when it is whole; a repeated task replaces it by the same one."""
+    os.makedirs(folder, exist_ok=True)
+    unfinished = os.path.join(folder, f".{uuid.uuid4().hex}")
+    try:
+        with open(unfinished, "x", encoding="utf-8", newline="") as file:
+            yield file
+        os.replace(unfinished, os.path.join(folder, "planilha.csv"))
+    except BaseException:
+        os.unlink(unfinished)
+        raise
+
+
+def _write_sheets(sheets: DataFrame, folder: str, by: list[str]) -> None:
+    """Write sorted rows into a folder that all tasks can reach by its path, line by line as they come."""
+    names = [c for c in sheets.columns if c not in by]
+    header = sheets.sparkSession.range(1).select(F.to_csv(F.struct(*[F.lit(c).alias(c) for c in names]))).first()[0]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        written = 0
+        for keys, lines in groupby(rows, key=lambda row: row[:-1]):
+            key_folders = (f"{c}={CODED.sub(lambda m: f'%{ord(m[0]):02X}', key) if key else NO_KEY}" for c, key in zip(by, keys))
+            with _new_sheet(os.path.join(folder, *key_folders)) as file:
+                file.write(f"{header}\n")
+                file.writelines(f"{line[-1]}\n" for line in lines)
+            written += 1
+        yield pa.RecordBatch.from_pydict({"planilhas": pa.array([written], pa.int64())})
+
+    lines = sheets.select(*[F.col(c).cast("string").alias(c) for c in by], F.to_csv(F.struct(*names)).alias("linha"))
+    lines.mapInArrow(write, "planilhas long").write.format("noop").mode("overwrite").save()
+
+
 def export_sheets(df: DataFrame, path: str, by: list[str], order_by: list[str]) -> DataFrame:
     """Write one CSV sheet per value of ``by`` (a folder per key, rows sorted by ``order_by``) and return one
     row per sheet with its row count. Rows are shuffled once by the sheet key, so each sheet is written by
-    one task."""
-    df.repartition(*by).sortWithinPartitions(*by, *order_by).write.mode("errorifexists").partitionBy(*by).option("header", True).csv(path)
+    one task.
+
+    There may be millions of small sheets. In a local or mounted folder Spark's own writer starts several processes for each
+    file, to set permissions, so there the tasks write the files themselves."""
+    sheets = df.repartition(*by).sortWithinPartitions(*by, *order_by)
+    folder = mounted_path(df.sparkSession, path)
+    if folder:
+        os.makedirs(folder)
+        _write_sheets(sheets, folder, by)
+    else:
+        sheets.write.mode("errorifexists").partitionBy(*by).option("header", True).csv(path)
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("linhas"))
 
 

@@ -69,6 +69,21 @@ def test_payout_sheets_have_amounts(spark, sf_dir, tmp_path):
     assert due.count() > 0 and due.where("valor is null").count() == 0
 
 
+def test_sheets_are_whole_and_start_no_process_for_each_file(spark, tmp_path):
+    """Made-up rows, with keys and texts that need quoting. A month's sheet is longer than a batch of rows."""
+    rows = [(None, "2026-01", 1, 'said "no", left'), (7, "a/b=c", 2, ""), (7, "a/b=c", 1, None), (7, "2026-02", 3, "two\nlines")]
+    many = spark.range(25_000).selectExpr("8", "'2026-01'", "id", "'x'")
+    df = spark.createDataFrame(rows, "medico_id bigint, mes string, id bigint, nota string").unionByName(many.toDF("medico_id", "mes", "id", "nota"))
+    counts = billing.export_sheets(df, str(tmp_path / "sheets"), ["medico_id", "mes"], ["id"])
+    files = [f for f in (tmp_path / "sheets").rglob("*") if f.is_file()]
+    assert len(files) == counts.count() == 4  # Spark's writer adds a checksum file to each, with its own permissions
+    df.repartition("medico_id", "mes").write.partitionBy("medico_id", "mes").option("header", True).csv(str(tmp_path / "spark"))
+    read = [sorted(map(str, spark.read.option("header", True).option("multiLine", True).csv(str(tmp_path / d)).collect())) for d in ("sheets", "spark")]
+    assert read[0] == read[1] and len(read[0]) == 25_004
+    long = next(f for f in files if "medico_id=8" in str(f)).read_text().splitlines()
+    assert long == ["id,nota", *(f"{i},x" for i in range(25_000))]
+
+
 def test_sheets_run(spark, sf_dir):
     sheets = billing.run_export_sheets(spark, sf_dir)
     assert sheets.where("linhas <= 0").count() == 0
