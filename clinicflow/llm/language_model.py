@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clinicflow.llm import corpus
 from clinicflow.llm.shards import distinct, from_planes, in_shards, mix, range_starts, table, to_planes
-from clinicflow.session import output_dir
+from clinicflow.session import output_dir, release_shuffles
 
 END = xxhash.xxh64_intdigest(b"\n")  # no word contains a line break
 #: Contexts are grouped by the power of two of their count, up to this many groups.
@@ -144,6 +144,12 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     )
     draw = F.pmod(F.xxhash64("doc_id", F.lit("weights")), F.lit(WEIGHTS_SHARE))
     sharded, shards = in_shards(texts.withColumn("aside", F.col("training") & (draw == 0)))
+    # What is set aside has the first shards for itself, so that learning the weights moves no other text.
+    apart = 1 + shards // WEIGHTS_SHARE
+    others = max(1, shards - apart)
+    dealt = F.xxhash64("doc_id", "text")
+    shard = F.when(F.col("aside"), F.pmod(dealt, F.lit(apart))).otherwise(F.pmod(dealt, F.lit(others)) + apart)
+    sharded, shards = sharded.withColumn("shard", shard.cast("int")), apart + others
 
     def ask(shard: pa.Table) -> pa.Table:
         words, sizes = tokens(shard["text"].to_pylist(), {})
@@ -198,7 +204,9 @@ def score(docs: DataFrame, training: Column) -> DataFrame:
     path = output_dir(docs.sparkSession, "language_model")
     asked.groupBy("part").applyInArrow(answer, answers).write.option("compression", "zstd").parquet(path)
     answered = docs.sparkSession.read.schema(answers).parquet(path)
-    weights = held_out_weights(sharded, answered)
+    release_shuffles(docs.sparkSession)  # of the questions, which are several times as large as the answers
+    weights = held_out_weights(sharded.where("aside"), answered.where(F.col("shard") < apart))
+    release_shuffles(docs.sparkSession)
     result = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return by_shard.cogroup(answered.groupBy("shard")).applyInArrow(finish, result)
 

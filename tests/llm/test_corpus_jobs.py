@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clinicflow.llm import (
@@ -293,3 +294,17 @@ def test_mixture_weights_are_learned_from_few_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     scored = language_model.score(docs, docs["doc_id"] < 50).filter("doc_id >= 50").collect()
     assert sum(r.score for r in scored) / sum(r.n_tokens for r in scored) > -0.1
+
+
+def test_weights_are_learned_without_moving_other_texts(spark, monkeypatch):
+    moved, learn = [], language_model.held_out_weights
+
+    def learned(sharded, answered):
+        moved.append((sharded.where("not aside").count(), sharded.count(), answered.select("shard").distinct().count()))
+        return learn(sharded, answered)
+
+    monkeypatch.setattr(language_model, "held_out_weights", learned)
+    docs = spark.range(200).selectExpr("id as doc_id", "concat('word ', id % 7, ' and ', id % 3) as text")
+    assert language_model.score(docs, F.col("doc_id") % 5 != 1).count() == 200
+    (others, aside, shards), = moved
+    assert others == 0 < aside < 60 and shards == 1
