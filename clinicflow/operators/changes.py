@@ -19,7 +19,7 @@ from clinicflow.operators.attendance import freeze_payouts, register_visits
 from clinicflow.operators.authorizations import authorization_items
 from clinicflow.operators.booking import stamp_cancellation
 from clinicflow.operators.units import replay_units
-from clinicflow.session import shared_dir
+from clinicflow.session import output_dir
 from clinicflow.sources.tables import distinct_rows
 
 
@@ -74,28 +74,53 @@ def authorization_use(events: DataFrame, autorizacoes: DataFrame, start: DataFra
                       "aceito", "utilizadas")
 
 
+def contested_uses(changes: DataFrame, agendamentos: DataFrame) -> DataFrame:
+    """Appointments (``id``, and ``_last``, their last use or cancellation) of which a refused use can change a later event:
+    those that have another item to fall back on, or ask for a unit again. Without either, a cancellation after a refused
+    use has nothing to return, whatever else happens."""
+    item = F.col("autorizacao_item_id") if "autorizacao_item_id" in changes.columns else F.lit(None).cast("bigint")
+    asked = changes.groupBy("id").agg(
+        F.count(item).alias("_uses"), F.min(F.when(item.isNotNull(), F.col("seq"))).alias("_first"),
+        F.max(F.when(item.isNotNull() | is_("status", "cancelado"), F.col("seq"))).alias("_last")).where("_first < _last")
+    held = distinct_rows(agendamentos.select("id", F.col("autorizacao_item_id").alias("_held")), "agendamentos")
+    return asked.join(held, "id").where("_uses > 1 or _held is not null").select("id", "_last")
+
+
 def replay_uses(changes: DataFrame, agendamentos: DataFrame, autorizacoes: DataFrame, start: DataFrame | None = None) -> DataFrame:
     """The usage ledger of a batch of changes (see :func:`authorization_use`), where appointments and items decide each
     other: a refused use leaves the appointment with its former item, so a later cancellation returns that item's unit,
     which may let another appointment in.
 
-    The replay is repeated with the uses refused so far until the same ones are refused again. Each round settles at
-    least the earliest outcome still open, and rounds are needed only while refused uses are followed by another use or
-    a cancellation of the same appointment."""
-    shared_dir(changes.sparkSession)
-    item = F.col("autorizacao_item_id").isNotNull() if "autorizacao_item_id" in changes.columns else F.lit(False)
-    later = changes.where(item | is_("status", "cancelado")).groupBy("id").agg(F.max("seq").alias("_last"))
-    refused, before = None, (0, None)
+    One replay settles all items but those of appointments with :func:`contested_uses`. Only these items are replayed again,
+    with the uses refused so far, until the same ones are refused again. Each round settles at least the earliest outcome
+    still open."""
+    spark, root = changes.sparkSession, output_dir(changes.sparkSession, "unit_replay")
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{root}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+
+    ledger = kept(authorization_use(usage_events(changes, agendamentos), autorizacoes, start), "once")
+    contested = kept(contested_uses(changes, agendamentos), "contested")
+    if contested.isEmpty():
+        return ledger
+    item = F.col("autorizacao_item_id").alias("item_id")
+    named = agendamentos.join(changes.select("id").distinct(), "id", "left_semi").select("id", item).union(changes.select("id", item))
+    items = kept(named.join(contested, "id", "left_semi").where("item_id is not null").select("item_id").distinct(), "items")
+    ids = kept(named.join(items, "item_id", "left_semi").select("id").distinct(), "ids")
+    some, stored = kept(changes.join(ids, "id", "left_semi"), "changes"), agendamentos.join(ids, "id", "left_semi")
+    stored = kept(stored.select("id", "status", "autorizacao_item_id"), "stored")
+    refused, before, rounds = None, (0, None), 0
     while True:
-        events = usage_events(changes, agendamentos, refused)
-        ledger = authorization_use(events, autorizacoes, start).checkpoint()
-        taken = ledger.where((F.col("op") == "uso") & F.col("aceito")).select(F.col("agendamento_id").alias("id"), "seq")
+        events = usage_events(some, stored, refused).join(items, "item_id", "left_semi")
+        settled = kept(authorization_use(events, autorizacoes, start), f"settled_{rounds}")
+        taken = settled.where((F.col("op") == "uso") & F.col("aceito")).select(F.col("agendamento_id").alias("id"), "seq")
         refused = events.where(F.col("op") == "uso").join(taken, ["id", "seq"], "left_anti")  # also of unknown items
-        refused = refused.join(later, "id").where("seq < _last").select("id", "seq").checkpoint()
+        refused = kept(refused.join(contested, "id").where("seq < _last").select("id", "seq"), f"refused_{rounds}")
         found = tuple(refused.agg(F.count("*"), F.sum(F.xxhash64("id", "seq").cast("decimal(38,0)"))).first())
         if found == before:
-            return ledger
-        before = found
+            return ledger.join(items, "item_id", "left_anti").unionByName(settled)
+        before, rounds = found, rounds + 1
 
 
 def eyes_left_pending(ledger: DataFrame, changed: DataFrame, solicitacoes: DataFrame) -> DataFrame:
@@ -127,8 +152,8 @@ def _apply_attendance(
         "status": F.when(F.col("_atendido").isNotNull(), F.lit(ATTENDED[0])).otherwise(F.col("status")),
         "chegada_em": F.when(~too_late, F.col("chegada_em")),
     })
-    _, frozen = freeze_payouts(rows, agendas, as_of)
-    _, visited = register_visits(frozen, pacientes, as_of)
+    _, frozen = freeze_payouts(rows, agendas, as_of, copies=False)
+    _, visited = register_visits(frozen, pacientes, as_of, copies=False)
     return visited.withColumns({"status": F.col("_status"), "chegada_em": F.col("_chegada")})
 
 

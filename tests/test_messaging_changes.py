@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from clinicflow.operators import changes as changes_module
 from clinicflow.operators import messaging
 from clinicflow.operators.changes import apply_appointment_changes, authorization_use, replay_uses, usage_events
 from clinicflow.sources.schemas import struct_type
@@ -131,6 +132,30 @@ def test_refused_use_returns_the_unit_really_held(spark):
     ]
 
 
+def test_only_items_of_contested_uses_are_replayed_again(spark, monkeypatch):
+    """Appointments 1 and 2 compete for item 5 and are cancelled, which no refusal can change. Appointment 3 holds item 7 and
+    is refused item 6, so its cancellation returns item 7."""
+    replayed, replay = [], changes_module.authorization_use
+
+    def counted(events, *rest):
+        replayed.append({r.item_id for r in events.select("item_id").collect()})
+        return replay(events, *rest)
+
+    monkeypatch.setattr(changes_module, "authorization_use", counted)
+    appts = spark.createDataFrame([(i, "agendado", 7 if i == 3 else None) for i in range(1, 5)],
+                                  "id bigint, status string, autorizacao_item_id bigint")
+    log = [(1, 1, "agendado", 5), (2, 2, "agendado", 5), (3, 2, "cancelado", None), (4, 1, "cancelado", None)]
+    schema, items = "seq bigint, id bigint, status string, autorizacao_item_id bigint", _autorizacoes(spark, [(5, 1, 0), (6, 0, 0), (7, 1, 1)])
+    plain = [(1, 5, "uso", True, 1), (2, 5, "uso", False, 1), (4, 5, "devolucao", True, 0)]
+    row = lambda r: (r.seq, r.item_id, r.op, r.aceito, r.utilizadas)
+    assert sorted(map(row, replay_uses(spark.createDataFrame(log, schema), appts, items).collect())) == plain
+    assert replayed == [{5}]
+    log += [(5, 3, "agendado", 6), (6, 3, "cancelado", None), (7, 4, "agendado", 7)]
+    got = sorted(map(row, replay_uses(spark.createDataFrame(log, schema), appts, items).collect()))
+    assert got == [*plain, (5, 6, "uso", False, 0), (6, 7, "devolucao", True, 0), (7, 7, "uso", True, 1)]
+    assert len(replayed) > 2 and all(5 not in again for again in replayed[2:])
+
+
 def test_resolve_contacts_one_sender_row_per_key_under_repeats(spark):
     # A made-up switchboard contact writing many times collapses to one sender row.
     incoming = spark.range(500).select(
