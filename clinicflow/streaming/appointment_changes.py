@@ -100,15 +100,13 @@ def stream_appointment_changes(
         start = item_usage(spark, store, batch_id) if autorizacoes is not None else None
         changed, _, ledger = apply_appointment_changes(batch, touched, agendas, pacientes, as_of, autorizacoes, start)
         if ledger is not None:
-            ledger = ledger.persist()
             ledger.write.mode("overwrite").parquet(os.path.join(store, "ledger", f"batch_id={batch_id}"))
         changed.write.mode("overwrite").parquet(os.path.join(store, "versions", f"batch_id={batch_id}"))
         if ledger is not None and solicitacoes is not None:
-            eyes = eyes_left_pending(ledger, changed, solicitacoes)
+            eyes = eyes_left_pending(ledger, touched, solicitacoes)
             eyes.write.mode("overwrite").parquet(os.path.join(store, "eyes", f"batch_id={batch_id}"))
-        for df in (ledger, touched, batch):
-            if df is not None:
-                df.unpersist()
+        for df in (touched, batch):
+            df.unpersist()
 
     reader = spark.readStream.schema(CHANGE_SCHEMA)
     if max_files_per_trigger:
