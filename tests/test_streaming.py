@@ -1,8 +1,10 @@
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from clinicflow.sources.schemas import struct_type
 from clinicflow.streaming import hold_lifecycle
@@ -102,3 +104,19 @@ def test_untouched_hold_expires_and_keeps_blocking(spark, tmp_path):
         1: ("vencida", 10, at(2, 8), True), 2: ("vencendo", 20, at(4, 9), True), 3: ("vencendo", 31, at(4, 9), True),
         5: ("reservada", 50, at(5, 7), True),
     }
+
+
+def test_a_hold_settled_in_time_has_one_timer():
+    """A made-up hold and a plain store: the timer for the expiry is set only when the hold is about to expire."""
+    stored, timers = {}, []
+    store = SimpleNamespace(get=lambda: stored.get("hold"), exists=lambda: "hold" in stored, clear=stored.clear,
+                            update=lambda hold: stored.update(hold=hold))
+    slots = hold_lifecycle.SlotHolds()
+    slots.init(SimpleNamespace(getValueState=lambda *_: store, registerTimer=timers.append))
+    slot, hour = (1, dt.date(2026, 3, 9), 600), hold_lifecycle.HOUR
+    event = lambda em, acao: SimpleNamespace(em=em, acao=acao, paciente_id=10)
+    assert [r.estado for r in slots.handleInputRows(slot, [event(0, "reservar")], None)] == ["reservada"]
+    assert timers == [20 * hour // 1000 + 1]
+    fired = lambda: [r.estado for r in slots.handleExpiredTimer(slot, TimerValues(0, timers[-1]), None)]
+    assert fired() == ["vencendo"] and timers[1:] == [24 * hour // 1000 + 1]
+    assert fired() == ["vencida"] and len(timers) == 2
